@@ -18,11 +18,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_color(name: str | Column = "color_name") -> Column:
+def normalize_name(name: str | Column) -> Column:
+    """Catalogue text compared loosely: U+0020 spaces trimmed, lower case."""
     # Spark's trim removes only U+0020 spaces; lower applies Unicode case rules.
     return F.lower(F.trim(_col(name)))
 
 
+def normalize_color(name: str | Column = "color_name") -> Column:
+    return normalize_name(name)
+
+
 def is_silver(name: str | Column = "color_name") -> Column:
     """True for the silver family; false (never null) for null names."""
     return F.coalesce(normalize_color(name).isin(*SILVER_NAMES), F.lit(False))

@@ -105,23 +105,8 @@ def alert_metrics_stream(alerts: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -
 
 
 def top_windows(metrics: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` windows with most alerts, ties by earlier start; ``rank`` 1..n.
+    """The ``n`` windows with most alerts, ties by earlier start; ``rank`` 1..n."""
+    from fleetpulse.operators.ranking import top_n
 
-    ``orderBy().limit()`` plans as a top-k: every task keeps its own best
-    ``n`` rows and only those are merged.
-    """
-    top = metrics.orderBy(F.col("num_of_rows").desc(), F.col("window_start").asc()).limit(n)
-    return top.select(
-        F.row_number()
-        .over(_ordered(F.col("num_of_rows").desc(), F.col("window_start").asc()))
-        .cast("int")
-        .alias("rank"),
-        *METRIC_COLUMNS,
-    )
-
-
-def _ordered(*cols: Column):
-    from pyspark.sql import Window
-
-    # Applied to at most n rows left by the preceding limit.
-    return Window.orderBy(*cols)
+    ranked = top_n(metrics, n, [F.col("num_of_rows").desc(), F.col("window_start").asc()])
+    return ranked.select("rank", *METRIC_COLUMNS)
