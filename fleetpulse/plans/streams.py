@@ -10,13 +10,15 @@ compared with the batch jobs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.model import ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from fleetpulse.model import ENRICHED_COLUMNS, ENRICHED_SCHEMA, READING_COLUMNS
 from fleetpulse.session import work_dir
 from fleetpulse.sources.messages import valid_readings
+from fleetpulse.sources.synthetic import generate_readings, reading_messages
 from fleetpulse.streaming.jobs import (
     DEDUP_COLUMNS,
     Dimensions,
@@ -109,3 +111,19 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{base}/readings"
     run_to_end(dedup_job(spark, raw_topic(folder), out, f"{base}/checkpoint"))
     return spark.read.parquet(out).select(*DEDUP_COLUMNS)
+
+
+# Defaults of the synthetic producer: one minute of readings per car.
+PRODUCER_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+PRODUCER_TICKS = 60
+PRODUCER_SEED = 42
+
+
+def produce_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish seeded synthetic readings for the folder's fleet on a raw
+    topic and return them as decoded from the topic."""
+    cars = Dimensions.from_folder(spark, folder).cars
+    readings = generate_readings(cars, PRODUCER_START, PRODUCER_TICKS, PRODUCER_SEED)
+    topic = Topic(path=f"{work_dir(spark, 'produce')}/topics/raw", name="sensor_messages")
+    topic.append(reading_messages(readings))
+    return valid_readings(topic.read(spark), keep=()).select(*READING_COLUMNS)

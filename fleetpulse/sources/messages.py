@@ -88,13 +88,16 @@ def rejection_reason(value: Column, event_id: Column) -> Column:
     )
 
 
-def encode_messages(df: DataFrame, key: str = "car_id") -> DataFrame:
+def encode_messages(
+    df: DataFrame, key: str = "car_id", timestamp_format: str | None = None
+) -> DataFrame:
     """Keyed JSON messages: ``msg_key`` is the key as text, ``msg_value`` one
-    JSON object of every column (null fields left out, times in UTC to the
-    millisecond)."""
+    JSON object of every column (null fields left out, times in UTC, by
+    default cut to the millisecond)."""
+    options = dict(JSON_WRITE_OPTIONS)
+    if timestamp_format:
+        options["timestampFormat"] = timestamp_format
     return df.select(
         F.col(key).cast("string").alias("msg_key"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_WRITE_OPTIONS).alias(
-            "msg_value"
-        ),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("msg_value"),
     )
