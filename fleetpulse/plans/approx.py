@@ -77,3 +77,11 @@ def approx_top_alert_cars(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("approx_alerts"))
     )
     return per_car.where(F.col("approx_alerts") >= F.lit(HEAVY_HITTER_SHARE) * total)
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "approx_distinct_cars_per_window",
+    "approx_speed_quantiles_by_model",
+    "approx_top_alert_cars",
+)

@@ -151,18 +151,18 @@ def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("raw_messages", "valid_readings", "enriched_rows", "a.*")
 
 
-__all__ = [
-    "METRIC_COLUMNS",
-    "alert_metrics_batch",
-    "alert_metrics_custom_limits",
-    "alert_metrics_tumbling",
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
     "decode_sensor_messages",
-    "dedup_alert_metrics",
-    "detect_alerts",
-    "encode_enriched_messages",
+    "quarantine_invalid_messages",
     "enrich_readings",
+    "encode_enriched_messages",
+    "detect_alerts",
     "expected_gear",
+    "alert_metrics_batch",
+    "alert_metrics_tumbling",
+    "alert_metrics_custom_limits",
     "peak_alert_windows",
-    "quarantine_invalid_messages",
+    "dedup_alert_metrics",
     "reconcile_stage_counts",
-]
+)

@@ -170,3 +170,19 @@ def silent_cars(spark: SparkSession, folder: str) -> DataFrame:
     t = TelemetryTables(spark, folder)
     reporting = t.readings().select("car_id").where(F.col("car_id").isNotNull()).distinct()
     return distinct_cars(t.cars()).join(reporting, "car_id", "left_anti")
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "publish_model_catalogue",
+    "publish_color_catalogue",
+    "publish_fleet_snapshot",
+    "fleet_preview",
+    "dimension_row_counts",
+    "color_family",
+    "fleet_mix",
+    "multi_car_drivers",
+    "brand_spelling_variants",
+    "duplicate_car_keys",
+    "silent_cars",
+)

@@ -69,3 +69,12 @@ def watermark_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_per_car_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per car and 15-minute tumbling window: alerts a streaming counter keeps."""
     return late_keyed_counts(_alerts(spark, folder), broker_minute(), TUMBLING_WINDOW, "car_id")
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "stream_late_alert_metrics",
+    "stream_update_log",
+    "watermark_loss_report",
+    "stream_per_car_alert_counts",
+)

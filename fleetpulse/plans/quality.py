@@ -225,3 +225,17 @@ def car_activity_span(spark: SparkSession, folder: str) -> DataFrame:
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
     )
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "decoded_field_quality",
+    "duplicate_event_ids",
+    "redelivered_messages",
+    "key_value_mismatch",
+    "arrival_delay_profile",
+    "join_miss_report",
+    "late_arrivals_by_car",
+    "busiest_message_keys",
+    "car_activity_span",
+)

@@ -176,3 +176,19 @@ def per_car_alert_windows(spark: SparkSession, folder: str) -> DataFrame:
             "maximum_rpm",
         )
     )
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "alert_rule_breakdown",
+    "alerts_per_car",
+    "alerts_per_driver",
+    "alerts_by_model",
+    "alerts_by_color_family",
+    "top_speeding_cars",
+    "gear_mismatch_matrix",
+    "hourly_alert_rate",
+    "daily_fleet_summary",
+    "rpm_by_gear_and_speed",
+    "per_car_alert_windows",
+)

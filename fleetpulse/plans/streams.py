@@ -127,3 +127,15 @@ def produce_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(path=f"{work_dir(spark, 'produce')}/topics/raw", name="sensor_messages")
     topic.append(reading_messages(readings))
     return valid_readings(topic.read(spark), keep=()).select(*READING_COLUMNS)
+
+
+# Jobs of this module, each (spark, folder) -> DataFrame.
+JOBS = (
+    "enrich_sensor_stream",
+    "detect_alert_stream",
+    "count_alert_windows_stream",
+    "staged_telemetry_run",
+    "fused_alert_metrics_stream",
+    "stream_dedup_events",
+    "produce_sensor_readings",
+)
