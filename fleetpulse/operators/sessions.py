@@ -95,7 +95,9 @@ def runs(
     A run is a sequence of consecutive rows that all satisfy ``member``,
     each at most ``max_step`` after the previous one; a non-member row or a
     longer step ends it. Returns the member rows with ``run_start``, the
-    time of the first row of their run.
+    time of the first row of their run. Two runs of one key can only start
+    at the same instant when a non-member row with that same time separates
+    them; grouping by ``run_start`` then reports them together.
 
     Inside a bucket, ordered windows find local run starts. Each bucket
     then reports its first and last row and whether it is one unbroken run;
