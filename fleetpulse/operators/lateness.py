@@ -27,7 +27,6 @@ from fleetpulse.operators.windows import (
     pane_micros,
     windows_of,
 )
-from fleetpulse.session import broadcast_if_small
 
 MINUTE = interval_micros("1 minute")
 
@@ -75,7 +74,7 @@ def judged_windows(
     """One row per (keys, batch, pane, window) with the pane's measures and
     ``counted``: whether the window still ended after the watermark."""
     panes = batch_panes(alerts, batch, spec, *keys)
-    marks = broadcast_if_small(batch_watermarks(panes, spec.watermark))
+    marks = batch_watermarks(panes, spec.watermark)
     return (
         panes.join(marks, "batch")
         .select("*", windows_of("pane_start", spec).alias("window"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.session import broadcast_if_small
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
@@ -14,13 +13,13 @@ def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
     A global ``dense_rank`` window would sort every row in one task. Here
     only the distinct values are ranked (a set far smaller than the rows:
     n distinct counts need a total of at least n(n+1)/2), and the ranks are
-    joined back.
+    joined back (adaptive execution broadcasts them once their size is known).
     """
     levels = df.select(value).distinct()
     ranked = levels.select(
         value, F.dense_rank().over(Window.orderBy(F.col(value).desc())).cast("int").alias(rank)
     )
-    return df.join(broadcast_if_small(ranked), value)
+    return df.join(ranked, value)
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank: str = "rank") -> DataFrame:

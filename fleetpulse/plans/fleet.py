@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.colors import color_family as color_family_of
 from fleetpulse.functions.colors import is_silver, normalize_color, normalize_name
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import broadcast_if_small, work_dir
+from fleetpulse.session import work_dir
 from fleetpulse.sources.tables import read_dimension, write_dimension
 
 log = logging.getLogger(__name__)
@@ -146,7 +146,7 @@ def duplicate_car_keys(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
-    hot = broadcast_if_small(dup.select("car_id"))
+    hot = dup.select("car_id")
     readings = (
         t.readings()
         .select("car_id")

@@ -9,7 +9,6 @@ from fleetpulse.model import POSITION_COLUMNS
 from fleetpulse.operators.enrich import join_misses
 from fleetpulse.operators.ranking import top_n
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import broadcast_if_small
 from fleetpulse.sources.messages import valid_readings
 
 MICROS_PER_SECOND = 1_000_000
@@ -88,7 +87,8 @@ def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
-    candidates = readings.join(broadcast_if_small(shared.select("event_id")), "event_id", "left_semi")
+    # Adaptive execution broadcasts the shared ids when their measured size is small.
+    candidates = readings.join(shared.select("event_id"), "event_id", "left_semi")
     return (
         candidates.groupBy("event_id")
         .agg(
@@ -114,7 +114,7 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     # Whole rows (bodies can be kilobytes) are compared only for the few
     # positions that repeat.
     return (
-        messages.join(broadcast_if_small(repeated.select(*position)), position, "left_semi")
+        messages.join(repeated.select(*position), position, "left_semi")
         .groupBy(*position)
         .agg(
             F.count(F.lit(1)).alias("copies"),

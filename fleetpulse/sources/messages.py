@@ -19,7 +19,17 @@ from pyspark.sql import types as T
 from fleetpulse.model import POSITION_COLUMNS, READING_SCHEMA
 
 # from_json options: times without offset are UTC; bad fields become null.
-JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# The pattern matches the producer's form (optional fraction, numeric offset
+# or Z) directly; other ISO-8601 forms (a space for 'T', no offset) go
+# through Spark's general timestamp parser. Without an explicit pattern every
+# six-digit fraction would first fail the default pattern and then fall back,
+# which costs about a third of the decoding time.
+JSON_READ_OPTIONS = {
+    "timeZone": "UTC",
+    "mode": "PERMISSIVE",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "enableDateTimeParsingFallback": "true",
+}
 
 # to_json options for published messages: UTC, cut to the millisecond.
 JSON_WRITE_OPTIONS = {

@@ -21,6 +21,22 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than half the cluster's cores.
+
+    A table stored as one large row group is read by a single task, and the
+    JSON decoding behind it then runs on one core. Only then are the rows
+    dealt round-robin over the cores; a large table already has far more
+    splits than cores and is left as it is, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_dimension(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
