@@ -140,3 +140,42 @@ def late_keyed_counts(
         "alerts",
         "maximum_speed",
     )
+
+
+def delay_sweep(
+    alerts: DataFrame, batch: Column, delays: list[str], spec: WindowSpec = DEFAULT_WINDOW
+) -> DataFrame:
+    """Alert-window pairs kept and dropped for each candidate watermark delay.
+
+    The panes and the running event-time maximum do not depend on the delay,
+    so they are computed once; each delay only shifts the watermark.
+    """
+    panes = batch_panes(alerts, batch, spec)
+    per_batch = panes.groupBy("batch").agg(F.max("max_event_time").alias("batch_max"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen = per_batch.select("batch", F.unix_micros(F.max("batch_max").over(earlier)).alias("seen_us"))
+    options = F.array(
+        *[F.struct(F.lit(d).alias("delay"), F.lit(interval_micros(d)).alias("delay_us")) for d in delays]
+    )
+    pairs = panes.join(seen, "batch").select(
+        "num_of_rows", windows_of("pane_start", spec).alias("window"), "seen_us", F.inline(options)
+    )
+    dropped = F.col("seen_us").isNotNull() & (
+        F.unix_micros(F.col("window.end")) <= F.col("seen_us") - F.col("delay_us")
+    )
+    return (
+        pairs.groupBy("delay", "delay_us")
+        .agg(
+            F.sum("num_of_rows").alias("alert_windows"),
+            F.sum(F.when(dropped, F.col("num_of_rows")).otherwise(0)).alias("dropped_alert_windows"),
+            F.count_distinct(F.when(dropped, F.col("window.start"))).alias("windows_short"),
+        )
+        .select(
+            "delay",
+            (F.col("delay_us") / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
+            "alert_windows",
+            "dropped_alert_windows",
+            (F.col("dropped_alert_windows") / F.col("alert_windows")).cast("double").alias("dropped_share"),
+            "windows_short",
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.model import DEFAULT_WINDOW, WindowSpec
 from fleetpulse.operators.lateness import (
     broker_minute,
+    delay_sweep,
     dropped_alert_windows,
     late_alert_metrics,
     late_keyed_counts,
@@ -71,10 +72,22 @@ def stream_per_car_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     return late_keyed_counts(_alerts(spark, folder), broker_minute(), TUMBLING_WINDOW, "car_id")
 
 
+# Candidate watermark delays compared by ``watermark_delay_sweep``.
+CANDIDATE_DELAYS = ["1 minute", "2 minutes", "5 minutes", "15 minutes", "1 hour"]
+
+
+def watermark_delay_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """For each candidate watermark delay: the alert-window pairs a streaming
+    counter fed one broker minute per batch would drop, and how many windows
+    would end short. Picks a delay from the data rather than by guess."""
+    return delay_sweep(_alerts(spark, folder), broker_minute(), CANDIDATE_DELAYS, DEFAULT_WINDOW)
+
+
 # Jobs of this module, each (spark, folder) -> DataFrame.
 JOBS = (
     "stream_late_alert_metrics",
     "stream_update_log",
     "watermark_loss_report",
     "stream_per_car_alert_counts",
+    "watermark_delay_sweep",
 )

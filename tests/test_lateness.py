@@ -112,3 +112,16 @@ def test_per_car_tumbling_counts(spark, alerts):
     got = {(r.car_id, micros(r.window_start)): [r.alerts, r.maximum_speed]
            for r in late_keyed_counts(alerts, broker_minute(), spec, "car_id").collect()}
     assert got == expected
+
+
+def test_delay_sweep_matches_the_replay(spark, alerts):
+    from fleetpulse.operators.lateness import delay_sweep
+
+    delays = {"1 minute": MINUTE, "5 minutes": 5 * MINUTE, "1 hour": 60 * MINUTE}
+    got = {r.delay: r for r in delay_sweep(alerts, broker_minute(), list(delays)).collect()}
+    rows = as_dicts(made_up_alerts())
+    for name, us in delays.items():
+        _, dropped, _ = replay_counter(rows, lambda a: a["broker"] // MINUTE, delay=us)
+        assert got[name].dropped_alert_windows == dropped
+        assert got[name].alert_windows == 15 * sum(1 for a in rows if a["event_time"] is not None)
+    assert got["1 hour"].dropped_alert_windows <= got["1 minute"].dropped_alert_windows
