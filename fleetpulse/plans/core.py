@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.colors import SILVER_NAMES, normalize_color
 from fleetpulse.functions.rules import expected_gear as expected_gear_of
-from fleetpulse.functions.rules import rules_met
+from fleetpulse.functions.rules import alert_condition, rules_met
 from fleetpulse.model import (
     DEFAULT_RULES,
     DEFAULT_WINDOW,
@@ -19,11 +19,12 @@ from fleetpulse.model import (
 )
 from fleetpulse.operators.dedup import first_per_event
 from fleetpulse.operators.detect import detect_alerts as detect
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.enrich import enrich, fleet_dimension
 from fleetpulse.operators.windows import alert_metrics, top_windows
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import work_dir
+from fleetpulse.session import broadcast_if_small, work_dir
 from fleetpulse.sources.messages import (
+    decode_messages,
     encode_messages,
     parse_reading,
     rejection_reason,
@@ -125,30 +126,47 @@ def dedup_alert_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every stage, a re-check of the alerts against the rules,
-    and the seven measures over all alerts, as one row."""
+    and the seven measures over all alerts, as one row, in one pass.
+
+    Whether a reading alerts depends only on the reading, and enrichment
+    repeats a reading once per full dimension match. So each decoded message
+    is joined once to a per-car summary of the fleet (number of full matches
+    and of black, white and silver matches) and every count is a weighted
+    sum: the raw topic is scanned once instead of once per stage.
+    """
     t = TelemetryTables(spark, folder)
     color = normalize_color("color_name")
-    alerts = t.alerts()
-    alert_summary = alerts.select(
-        F.struct(
-            F.count(F.lit(1)).alias("alert_rows"),
-            F.count_if(rules_met() == 0).alias("alerts_meeting_no_rule"),
-            F.count(F.lit(1)).alias("num_of_rows"),
-            F.count_if(color == "black").alias("num_of_black"),
-            F.count_if(color == "white").alias("num_of_white"),
-            F.count_if(color.isin(*SILVER_NAMES)).alias("num_of_silver"),
-            F.max("speed").alias("maximum_speed"),
-            F.max("gear").alias("maximum_gear"),
-            F.max("rpm").alias("maximum_rpm"),
-        )
+    fleet = fleet_dimension(t.cars(), t.models(), t.colors())
+    per_car = fleet.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(color == "black").alias("black_matches"),
+        F.count_if(color == "white").alias("white_matches"),
+        F.count_if(color.isin(*SILVER_NAMES)).alias("silver_matches"),
+    )
+    decoded = decode_messages(t.messages("msg_value"), keep=()).withColumn(
+        "expected_gear", expected_gear_of("speed", DEFAULT_RULES.kmh_per_gear)
     )
-    counts = spark.range(1).select(
-        t.messages("msg_offset").select(F.count(F.lit(1))).scalar().alias("raw_messages"),
-        t.readings().select(F.count(F.lit(1))).scalar().alias("valid_readings"),
-        t.enriched().select(F.count(F.lit(1))).scalar().alias("enriched_rows"),
-        alert_summary.scalar().alias("a"),
+    rows = decoded.join(broadcast_if_small(per_car), "car_id", "left")
+    valid = F.col("event_id").isNotNull()
+    alert = valid & F.coalesce(alert_condition(), F.lit(False)) & (F.col("matches") > 0)
+
+    def weighted(cond, weight):
+        return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
+
+    return rows.agg(
+        F.count(F.lit(1)).alias("raw_messages"),
+        F.count_if(valid).alias("valid_readings"),
+        weighted(valid, "matches").alias("enriched_rows"),
+        weighted(alert, "matches").alias("alert_rows"),
+        weighted(alert & (rules_met() == 0), "matches").alias("alerts_meeting_no_rule"),
+        weighted(alert, "matches").alias("num_of_rows"),
+        weighted(alert, "black_matches").alias("num_of_black"),
+        weighted(alert, "white_matches").alias("num_of_white"),
+        weighted(alert, "silver_matches").alias("num_of_silver"),
+        F.max(F.when(alert, F.col("speed"))).alias("maximum_speed"),
+        F.max(F.when(alert, F.col("gear"))).alias("maximum_gear"),
+        F.max(F.when(alert, F.col("rpm"))).alias("maximum_rpm"),
     )
-    return counts.select("raw_messages", "valid_readings", "enriched_rows", "a.*")
 
 
 # Jobs of this module, each (spark, folder) -> DataFrame.
