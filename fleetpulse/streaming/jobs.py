@@ -122,6 +122,40 @@ def fused_job(
     return sink.write_stream(alert_metrics_stream(alerts, spec), checkpoint, available_now)
 
 
+def per_car_count_job(
+    spark: SparkSession,
+    raw: Topic,
+    dims: Dimensions,
+    sink: MetricsSink,
+    checkpoint: str,
+    rules: AlertRules = DEFAULT_RULES,
+    length: str = "15 minutes",
+    delay: str = "1 minute",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Alerts and top speed per car and tumbling window, in update mode.
+
+    State is kept per (car, window) in the checkpoint and dropped once the
+    watermark passes the window's end; for large fleets use the RocksDB
+    state store provider.
+    """
+    readings = valid_readings(raw.read_stream(spark), keep=())
+    alerts = detect_alerts(enrich(readings, dims.cars, dims.models, dims.colors, rules), rules)
+    counts = (
+        alerts.withWatermark("event_time", delay)
+        .groupBy("car_id", F.window("event_time", length).alias("window"))
+        .agg(F.count(F.lit(1)).alias("alerts"), F.max("speed").alias("maximum_speed"))
+        .select(
+            "car_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "alerts",
+            "maximum_speed",
+        )
+    )
+    return sink.write_stream(counts, checkpoint, available_now)
+
+
 DEDUP_COLUMNS = [*READING_COLUMNS, "broker_time"]
 
 

@@ -1,15 +1,17 @@
 """Streaming jobs over file topics: micro-batches, restarts, deduplication."""
 
 import datetime as dt
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.model import MESSAGE_SCHEMA
-from fleetpulse.operators.lateness import broker_minute, late_alert_metrics
+from fleetpulse.model import MESSAGE_SCHEMA, WindowSpec
+from fleetpulse.operators.lateness import broker_minute, late_alert_metrics, late_keyed_counts, update_log
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.plans import streams
 from fleetpulse.sources.tables import read_table
-from fleetpulse.streaming.jobs import Dimensions, dedup_job, fused_job
+from fleetpulse.streaming.jobs import Dimensions, dedup_job, fused_job, per_car_count_job
 from fleetpulse.streaming.topics import MetricsSink, Topic, run_to_end
 from tests.compare import assert_same_rows
 
@@ -23,25 +25,48 @@ def land_by_minute(spark, messages, path, minutes):
         part.coalesce(1).write.mode("append").parquet(path)
 
 
-def test_fused_stream_per_minute_batches_equal_the_watermark_outcome(spark, data_dir, scratch):
+HOURS = 3
+
+
+@pytest.fixture(scope="module")
+def minute_landing(spark, data_dir):
+    """The first hours of the sf0.001 raw topic landed as one file per broker minute."""
     folder = f"{data_dir}/sf0.001"
     messages = read_table(spark, folder, "sensor_messages")
-    # Keep the test short: replay the first three hours of broker time, minute by minute.
     start = messages.agg(F.min(broker_minute())).first()[0]
+    end = F.lit(start + dt.timedelta(hours=HOURS))
     minutes = [r[0] for r in messages.select(broker_minute().alias("m")).distinct()
-               .where(F.col("m") < F.lit(start + dt.timedelta(hours=3))).orderBy("m").collect()]
-    window = messages.where(broker_minute() < F.lit(start + dt.timedelta(hours=3)))
-    landing = Topic(path=f"{scratch}/landing", options={"maxFilesPerTrigger": "1"})
-    land_by_minute(spark, window, landing.path, minutes)
+               .where(F.col("m") < end).orderBy("m").collect()]
+    path = tempfile.mkdtemp(prefix="fleetpulse-landing-")
+    land_by_minute(spark, messages.where(broker_minute() < end), path, minutes)
+    alerts = TelemetryTables(spark, folder).alerts(keep=("broker_time",)).where(broker_minute() < end)
+    return folder, Topic(path=path, options={"maxFilesPerTrigger": "1"}), alerts, minutes
+
+
+def test_fused_stream_per_minute_batches_equal_the_watermark_outcome(spark, minute_landing, scratch):
+    folder, landing, alerts, minutes = minute_landing
     sink = MetricsSink(path=f"{scratch}/metrics")
     run_to_end(fused_job(spark, landing, Dimensions.from_folder(spark, folder), sink, f"{scratch}/ckpt"))
-    got = sink.latest(spark).toPandas()
-
-    tables = TelemetryTables(spark, folder)
-    alerts = tables.alerts(keep=("broker_time",)).where(broker_minute() < F.lit(start + dt.timedelta(hours=3)))
     expected = late_alert_metrics(alerts, broker_minute()).toPandas()
     assert len(expected) > 0
-    assert_same_rows(got, expected, "per-minute stream")
+    assert_same_rows(sink.latest(spark).toPandas(), expected, "per-minute stream")
+
+    # Every emitted update equals the declarative update log, batch by batch.
+    batch_minute = {i: m for i, m in enumerate(minutes)}
+    updates = sink.updates(spark).toPandas()
+    updates["batch_minute"] = updates.batch_id.map(batch_minute)
+    log = update_log(alerts, broker_minute()).toPandas()
+    assert_same_rows(updates.drop(columns=["batch_id"]), log, "update log")
+
+
+def test_per_car_stream_equals_the_keyed_watermark_outcome(spark, minute_landing, scratch):
+    folder, landing, alerts, _ = minute_landing
+    sink = MetricsSink(path=f"{scratch}/metrics")
+    run_to_end(per_car_count_job(spark, landing, Dimensions.from_folder(spark, folder), sink, f"{scratch}/ckpt"))
+    got = sink.latest(spark, key=("car_id", "window_start")).toPandas()
+    spec = WindowSpec("15 minutes", "15 minutes")
+    expected = late_keyed_counts(alerts, broker_minute(), spec, "car_id").toPandas()
+    assert_same_rows(got, expected, "per-car stream")
 
 
 def test_staged_run_equals_batch(spark, data_dir):
