@@ -31,8 +31,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as is
+    if splits * 2 < cores:
         return df.repartition(cores)
     return df
 
