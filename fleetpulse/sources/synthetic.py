@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.model import READING_COLUMNS
@@ -42,6 +42,41 @@ def _uuid4(seed: int) -> Column:
     )
 
 
+# Id spaces of generated fleets: 7-digit car ids and 9-digit driver ids.
+CAR_IDS = (1_000_000, 9_000_000)
+DRIVER_IDS = (100_000_000, 900_000_000)
+# Multipliers coprime to the id-space sizes, so i -> low + (a*i + b) mod size
+# is a bijection: every car and driver id is drawn at most once.
+CAR_MULTIPLIER = 7_654_321
+DRIVER_MULTIPLIER = 123_456_791
+
+
+def generate_fleet(
+    spark: SparkSession, n: int, seed: int, model_ids: list[int], color_ids: list[int]
+) -> DataFrame:
+    """``n`` cars with distinct car and driver ids and a model and color drawn
+    uniformly from the given catalogue ids; rows depend only on the seed."""
+    if not 0 < n <= CAR_IDS[1]:
+        raise ValueError(f"a fleet holds between 1 and {CAR_IDS[1]} cars")
+    if not model_ids or not color_ids:
+        raise ValueError("catalogue ids are needed")
+
+    def permuted(low: int, size: int, multiplier: int, salt: str) -> Column:
+        offset = F.pmod(F.xxhash64(F.lit(seed), F.lit(salt)), F.lit(size))
+        return F.lit(low) + F.pmod(F.col("id") * F.lit(multiplier) + offset, F.lit(size))
+
+    def pick(ids: list[int], salt: str) -> Column:
+        h = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(salt)), F.lit(len(ids)))
+        return F.element_at(F.array(*[F.lit(int(i)) for i in ids]), (h + 1).cast("int")).cast("long")
+
+    return spark.range(n).select(
+        permuted(*CAR_IDS, CAR_MULTIPLIER, "car").alias("car_id"),
+        permuted(*DRIVER_IDS, DRIVER_MULTIPLIER, "driver").alias("driver_id"),
+        pick(model_ids, "model").alias("model_id"),
+        pick(color_ids, "color").alias("color_id"),
+    )
+
+
 def generate_readings(cars: DataFrame, start: datetime, ticks: int, seed: int) -> DataFrame:
     """One reading per car of ``cars`` (distinct non-null ``car_id``) and
     second ``0..ticks-1`` after ``start``. An empty fleet is an error."""

@@ -50,3 +50,23 @@ def test_messages_decode_back_to_the_rows(spark, fleet):
 def test_empty_fleet_is_an_error(spark):
     with pytest.raises(ValueError):
         generate_readings(spark.createDataFrame([(None,)], "car_id bigint"), START, 5, 1)
+
+
+def test_generated_fleet_has_distinct_ids_in_range(spark):
+    from fleetpulse.sources.synthetic import generate_fleet
+
+    fleet = generate_fleet(spark, 5000, 11, [11, 12, 13], [1, 2])
+    rows = fleet.collect()
+    assert len({r.car_id for r in rows}) == 5000 and len({r.driver_id for r in rows}) == 5000
+    assert all(1_000_000 <= r.car_id <= 9_999_999 for r in rows)
+    assert all(100_000_000 <= r.driver_id <= 999_999_999 for r in rows)
+    assert {r.model_id for r in rows} == {11, 12, 13} and {r.color_id for r in rows} == {1, 2}
+    again = generate_fleet(spark, 5000, 11, [11, 12, 13], [1, 2]).repartition(3)
+    assert fleet.exceptAll(again).count() == 0
+
+
+def test_generated_fleet_size_is_bounded(spark):
+    from fleetpulse.sources.synthetic import generate_fleet
+
+    with pytest.raises(ValueError):
+        generate_fleet(spark, 9_000_001, 1, [1], [1])
