@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.model import DEFAULT_WINDOW
-from fleetpulse.operators.windows import windows_of
 from fleetpulse.functions.timebuckets import floor_time
-from fleetpulse.operators.windows import pane_micros
+from fleetpulse.model import DEFAULT_WINDOW
+from fleetpulse.operators.windows import pane_micros, windows_of
 from fleetpulse.plans.inputs import TelemetryTables
 
 # HyperLogLog precision: 2^12 registers, about 1.6% standard error.

@@ -11,7 +11,6 @@ from fleetpulse.functions.rules import alert_condition, rules_met
 from fleetpulse.model import (
     DEFAULT_RULES,
     DEFAULT_WINDOW,
-    METRIC_COLUMNS,
     POSITION_COLUMNS,
     READING_COLUMNS,
     AlertRules,

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.model import ENRICHED_COLUMNS, ENRICHED_SCHEMA, READING_COLUMNS
 from fleetpulse.session import work_dir

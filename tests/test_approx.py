@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.plans import approx
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.plans.core import alert_metrics_batch
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -1,7 +1,6 @@
 """Rule vectors run through the real column expressions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.functions import (
     alert_condition,
