@@ -26,8 +26,10 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
     A table stored as one large row group is read by a single task, and the
     JSON decoding behind it then runs on one core. Only then are the rows
-    dealt round-robin over the cores; a large table already has far more
-    splits than cores and is left as it is, without a shuffle.
+    dealt round-robin over the cores, at most 16 partitions per original
+    split so that a small input on a large cluster is not cut into
+    thousands of tiny tasks. A large table already has far more splits than
+    cores and is left as it is, without a shuffle.
     """
     if df.isStreaming:
         return df
@@ -37,7 +39,7 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     except Exception:
         return df  # sessions without RDD access (Spark Connect) keep the scan as is
     if splits * 2 < cores:
-        return df.repartition(cores)
+        return df.repartition(min(cores, splits * 16))
     return df
 
 

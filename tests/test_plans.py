@@ -52,3 +52,14 @@ def test_pane_aggregation_precedes_the_window_fanout(spark, data_dir, capsys):
     # The alert rows are aggregated to panes before any window expansion.
     assert text.rindex("Expand") < text.rindex("HashAggregate")
     assert first_agg >= 0
+
+
+def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark, data_dir):
+    from fleetpulse.sources.tables import spread_narrow_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.read.parquet(f"{data_dir}/sf0.001/sensor_messages.parquet")
+    assert narrow.rdd.getNumPartitions() * 2 < cores
+    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == min(cores, narrow.rdd.getNumPartitions() * 16)
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_narrow_scan(wide) is wide
