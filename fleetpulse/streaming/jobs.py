@@ -18,6 +18,7 @@ from fleetpulse.model import (
     AlertRules,
     WindowSpec,
 )
+from fleetpulse.functions.rules import alert_condition
 from fleetpulse.operators.dedup import first_per_event
 from fleetpulse.operators.detect import detect_alerts
 from fleetpulse.operators.enrich import enrich
@@ -156,6 +157,47 @@ def per_car_count_job(
     return sink.write_stream(counts, checkpoint, available_now)
 
 
+def sessions_job(
+    spark: SparkSession,
+    raw: Topic,
+    dims: Dimensions,
+    sink: MetricsSink,
+    checkpoint: str,
+    gap: str = "5 minutes",
+    delay: str = "1 minute",
+    rules: AlertRules = DEFAULT_RULES,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Driving sessions per car as a stream: Spark's session windows close a
+    session after ``gap`` of silence (its end is the last reading plus the
+    gap). Sessions are emitted once, in append mode, when the watermark
+    passes their end, so the sink holds final rows only.
+
+    The state of a car covers only its open sessions, so even the busiest
+    car costs one state entry per open session.
+    """
+    readings = valid_readings(raw.read_stream(spark), keep=())
+    enriched = enrich(readings, dims.cars, dims.models, dims.colors, rules)
+    sessions = (
+        enriched.withWatermark("event_time", delay)
+        .groupBy("car_id", F.session_window("event_time", gap).alias("session"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(alert_condition(rules)).alias("alerts"),
+            F.max("speed").alias("maximum_speed"),
+        )
+        .select(
+            "car_id",
+            F.col("session.start").alias("session_start"),
+            F.col("session.end").alias("session_end"),
+            "readings",
+            "alerts",
+            "maximum_speed",
+        )
+    )
+    return sink.write_stream(sessions, checkpoint, available_now, output_mode="append")
+
+
 DEDUP_COLUMNS = [*READING_COLUMNS, "broker_time"]
 
 

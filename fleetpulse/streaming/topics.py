@@ -130,9 +130,15 @@ class MetricsSink:
     console: bool = False
 
     def write_stream(
-        self, metrics: DataFrame, checkpoint: str, available_now: bool = True
+        self,
+        metrics: DataFrame,
+        checkpoint: str,
+        available_now: bool = True,
+        output_mode: str = "update",
     ) -> StreamingQuery:
-        writer = metrics.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        writer = metrics.writeStream.outputMode(output_mode).option(
+            "checkpointLocation", checkpoint
+        )
         if self.console:
             writer = writer.format("console").option("truncate", "false").option("numRows", "100")
         else:

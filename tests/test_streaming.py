@@ -105,3 +105,38 @@ def test_dedup_stream_keeps_first_delivery_across_restarts(spark, scratch):
     # 'a' keeps broker second 3, partition 0 (speed 11); later batches never re-emit an id.
     assert got == {"a": 11, "b": 20, "c": 31}
     assert spark.read.parquet(out).count() == 3
+
+
+def test_session_stream_equals_batch_sessions(spark, data_dir, scratch):
+    from fleetpulse.plans.behaviour import driving_sessions
+    from fleetpulse.streaming.jobs import sessions_job
+
+    folder = f"{data_dir}/sf0.001"
+    landing = Topic(path=f"{scratch}/landing", options={"maxFilesPerTrigger": "1"})
+    read_table(spark, folder, "sensor_messages").coalesce(1).write.parquet(landing.path)
+    # A made-up reading far in the future closes every open session.
+    car = read_table(spark, folder, "cars").where(F.col("model_id").isNotNull()).first().car_id
+    closer = (b'{"event_id":"closer","event_time":"2030-01-01T00:00:00+00:00","car_id":%d,"speed":1,"rpm":1,"gear":1}'
+              % car)
+    spark.createDataFrame(
+        [(b"x", closer, "raw", 0, 0, dt.datetime(2030, 1, 1, tzinfo=UTC))], MESSAGE_SCHEMA
+    ).write.mode("append").parquet(landing.path)
+    sink = MetricsSink(path=f"{scratch}/sessions")
+    dims = Dimensions.from_folder(spark, folder)
+    run_to_end(sessions_job(spark, landing, dims, sink, f"{scratch}/ckpt"))
+    run_to_end(sessions_job(spark, landing, dims, sink, f"{scratch}/ckpt"))
+    got = sink.updates(spark).drop("batch_id")
+    assert got.where(F.year("session_start") == 2030).count() == 0  # still open
+    assert_same_rows(got.toPandas(), driving_sessions(spark, folder).toPandas(), "session stream")
+
+
+def test_kafka_topic_options_and_columns():
+    from fleetpulse.streaming.topics import KAFKA_COLUMNS
+
+    topic = Topic(bootstrap_servers="broker-1:9092,broker-2:9092", name="sensor-readings",
+                  options={"startingOffsets": "earliest", "maxOffsetsPerTrigger": "100000"})
+    assert topic.is_kafka
+    assert topic.kafka_options() == {"kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+                                     "subscribe": "sensor-readings"}
+    assert set(KAFKA_COLUMNS.values()) == set(MESSAGE_SCHEMA.names)
+    assert not Topic(path="/landing").is_kafka
