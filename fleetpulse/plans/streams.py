@@ -18,6 +18,7 @@ from fleetpulse.model import ENRICHED_COLUMNS, ENRICHED_SCHEMA, READING_COLUMNS
 from fleetpulse.session import work_dir
 from fleetpulse.sources.messages import valid_readings
 from fleetpulse.sources.synthetic import generate_readings, reading_messages
+from fleetpulse.sources.tables import table_glob
 from fleetpulse.streaming.jobs import (
     DEDUP_COLUMNS,
     Dimensions,
@@ -32,7 +33,7 @@ from fleetpulse.streaming.topics import MetricsSink, Topic, run_to_end
 
 def raw_topic(folder: str) -> Topic:
     """The landed raw sensor topic of a table folder, as a file stream."""
-    return Topic(path=folder, name="sensor_messages", options={"pathGlobFilter": "sensor_messages.parquet"})
+    return Topic(path=table_glob(folder, "sensor_messages"), name="sensor_messages")
 
 
 @dataclass(frozen=True)

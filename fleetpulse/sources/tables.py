@@ -13,6 +13,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A path that names exactly table ``name`` in ``folder``, whether it is
+    stored as one Parquet file or as a directory of part files.
+
+    A file stream source refuses a plain file path, but accepts a glob; the
+    one-option brace group ``{name.parquet}`` matches only that name.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:

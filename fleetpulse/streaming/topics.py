@@ -143,6 +143,12 @@ class MetricsSink:
             writer = writer.format("console").option("truncate", "false").option("numRows", "100")
         else:
             path = self.path
+            # An empty marker batch keeps the sink readable (with its schema)
+            # even when no micro-batch has emitted a row yet.
+            session = metrics.sparkSession
+            session.createDataFrame([], metrics.schema).write.mode("overwrite").parquet(
+                f"{path}/batch_id=-1"
+            )
 
             def write_batch(batch: DataFrame, batch_id: int) -> None:
                 batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -140,3 +140,27 @@ def test_kafka_topic_options_and_columns():
                                      "subscribe": "sensor-readings"}
     assert set(KAFKA_COLUMNS.values()) == set(MESSAGE_SCHEMA.names)
     assert not Topic(path="/landing").is_kafka
+
+
+def test_metrics_sink_is_readable_when_nothing_was_emitted(spark, data_dir, scratch):
+    from fleetpulse.sources.tables import read_table as read
+
+    landing = Topic(path=f"{scratch}/landing")
+    read(spark, f"{data_dir}/sf0.001", "sensor_messages").limit(0).write.parquet(landing.path)
+    sink = MetricsSink(path=f"{scratch}/metrics")
+    run_to_end(fused_job(spark, landing, Dimensions.from_folder(spark, f"{data_dir}/sf0.001"), sink, f"{scratch}/ckpt"))
+    latest = sink.latest(spark)
+    assert latest.count() == 0 and "num_of_rows" in latest.columns
+
+
+def test_raw_topic_reads_a_table_stored_as_a_directory(spark, data_dir, scratch):
+    from fleetpulse.plans.streams import raw_topic
+    from fleetpulse.sources.tables import read_table as read
+
+    messages = read(spark, f"{data_dir}/sf0.001", "sensor_messages")
+    messages.repartition(3).write.parquet(f"{scratch}/sensor_messages.parquet")
+    out = Topic(path=f"{scratch}/copy")
+    run_to_end(out.write_stream(
+        raw_topic(scratch).read_stream(spark).selectExpr("CAST(msg_key AS STRING) msg_key", "CAST(msg_value AS STRING) msg_value"),
+        f"{scratch}/ckpt"))
+    assert out.read(spark).count() == messages.count()
