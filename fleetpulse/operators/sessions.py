@@ -88,23 +88,29 @@ def runs(
     tiebreak: str,
     member: Column,
     max_step: str,
+    measures: list[tuple[Column, Column]],
     bucket_micros: int = BUCKET,
 ) -> DataFrame:
-    """Rows of maximal runs per ``key`` in (``time``, ``tiebreak``) order.
+    """Maximal runs per ``key`` in (``time``, ``tiebreak``) order.
 
     A run is a sequence of consecutive rows that all satisfy ``member``,
     each at most ``max_step`` after the previous one; a non-member row or a
-    longer step ends it. Returns the member rows with ``run_start``, the
-    time of the first row of their run. Two runs of one key can only start
-    at the same instant when a non-member row with that same time separates
-    them; grouping by ``run_start`` then reports them together.
-
-    Inside a bucket, ordered windows find local run starts. Each bucket
-    then reports its first and last row and whether it is one unbroken run;
-    an ordered window over buckets carries the start of a run that crosses
-    bucket boundaries.
+    longer step ends it. Returns one row per run: ``key``, ``run_start`` (time
+    of its first row), ``last_time`` and the ``measures`` (pairs from
+    :func:`mergeable`). Two runs of one key can only start at the same
+    instant when a non-member row with that same time separates them; they
+    are then reported together.
+
+    The rows are sorted once, inside (key, bucket) partitions, and folded
+    into run fragments (the part of a run inside one bucket). Everything
+    after that works on fragments: each bucket reports its first and last
+    row and whether it is one unbroken run, an ordered window over a key's
+    buckets carries the start of runs that cross bucket boundaries, and the
+    fragments of a run are merged.
     """
     step_us = interval_micros(max_step)
+    partial = [m[0] for m in measures]
+    merge = [m[1] for m in measures]
     r = rows.where(F.col(time).isNotNull()).select(
         "*",
         floor_time(time, bucket_micros).alias("_bucket"),
@@ -113,43 +119,55 @@ def runs(
     local = Window.partitionBy(key, "_bucket").orderBy(time, tiebreak)
     prev_in = F.lag("_in").over(local)
     prev_t = F.lag(time).over(local)
-    r = r.withColumn("_rn", F.row_number().over(local)).withColumn(
-        "_starts",
-        F.col("_in")
-        & (prev_in.isNull() | ~prev_in | (_micros(time) - _micros(prev_t) > step_us)),
+    starts = F.col("_in") & (
+        prev_in.isNull() | ~prev_in | (_micros(time) - _micros(prev_t) > step_us)
     )
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn(
-        "_run_rn", F.last(F.when(F.col("_starts"), F.col("_rn")), ignorenulls=True).over(upto)
-    ).withColumn(
-        "_run_t", F.last(F.when(F.col("_starts"), F.col(time)), ignorenulls=True).over(upto)
+    rn = F.row_number().over(local)
+    run_rn = F.last(F.when(starts, rn), ignorenulls=True).over(upto)
+    # Fragment 1 is the run that begins at the bucket's first row; non-member
+    # rows form fragment -1. Aggregates use primitive types only, so they run
+    # as hash aggregations.
+    r = r.withColumn("_rn", rn).withColumn(
+        "_frag", F.when(F.col("_in"), run_rn).otherwise(F.lit(-1))
     )
-    last_row = F.struct("_in", F.col(time).alias("t"), "_run_rn", "_run_t")
-    summary = r.groupBy(key, "_bucket").agg(
-        F.min_by(F.struct("_in", F.col(time).alias("t")), "_rn").alias("first"),
-        F.max_by(last_row, "_rn").alias("last"),
+    fragments = r.groupBy(key, "_bucket", "_frag").agg(
+        F.min("_rn").alias("_first_rn"),
+        F.max("_rn").alias("_last_rn"),
+        F.min(time).alias("_start"),
+        F.max(time).alias("_end"),
+        *partial,
+    )
+    member = F.col("_frag") > 0
+    buckets = fragments.groupBy(key, "_bucket").agg(
+        F.min_by(member, "_first_rn").alias("first_in"),
+        F.min("_start").alias("first_t"),
+        F.max_by(member, "_last_rn").alias("last_in"),
+        F.max("_end").alias("last_t"),
+        # Start of the member fragment holding the bucket's last row, if any.
+        F.max_by(F.when(member, F.col("_start")), "_last_rn").alias("last_run_t"),
+        ((F.count(F.lit(1)) == 1) & (F.min("_frag") == 1)).alias("whole"),
     )
     timeline = Window.partitionBy(key).orderBy("_bucket")
-    prev = F.lag("last").over(timeline)
-    whole = prev.getField("_in") & (prev.getField("_run_rn") == 1)
     connects = (
-        F.col("first._in")
-        & F.coalesce(prev.getField("_in"), F.lit(False))
-        & (_micros(F.col("first.t")) - _micros(prev.getField("t")) <= step_us)
+        F.col("first_in")
+        & F.coalesce(F.lag("last_in").over(timeline), F.lit(False))
+        & (_micros("first_t") - _micros(F.lag("last_t").over(timeline)) <= step_us)
+    )
+    seed = F.when(~connects, F.col("first_t")).when(
+        ~F.lag("whole").over(timeline), F.lag("last_run_t").over(timeline)
     )
-    seed = F.when(~connects, F.col("first.t")).when(~whole, prev.getField("_run_t"))
-    anchors = summary.withColumn("_seed", seed).select(
+    anchors = buckets.select(
         key,
         "_bucket",
-        F.last("_seed", ignorenulls=True)
+        F.last(seed, ignorenulls=True)
         .over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("_anchor"),
     )
-    members = r.where("_in")
+    run_start = F.when(F.col("_frag") == 1, F.col("_anchor")).otherwise(F.col("_start"))
     return (
-        members.join(anchors, [key, "_bucket"])
-        .withColumn(
-            "run_start", F.when(F.col("_run_rn") == 1, F.col("_anchor")).otherwise(F.col("_run_t"))
-        )
-        .drop("_bucket", "_in", "_rn", "_starts", "_run_rn", "_run_t", "_anchor")
+        fragments.where(F.col("_frag") > 0)
+        .join(anchors, [key, "_bucket"])
+        .groupBy(key, run_start.alias("run_start"))
+        .agg(F.max("_end").alias("last_time"), *merge)
     )

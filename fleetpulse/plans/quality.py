@@ -77,27 +77,41 @@ def decoded_field_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids on several valid messages: retries and redeliveries (one
-    body) versus distinct readings that reuse an id (several bodies)."""
+    body) versus distinct readings that reuse an id (several bodies).
+
+    Candidates are found by counting a 64-bit hash of the id, so the first
+    shuffle moves eight bytes per message; hash collisions only add
+    candidates, which the exact grouping by id then discards. Bodies are
+    compared by their SHA-256 digest, so kilobyte bodies never enter a
+    shuffle.
+    """
     t = TelemetryTables(spark, folder)
     readings = valid_readings(
         t.messages("msg_value", *POSITION_COLUMNS), keep=(*POSITION_COLUMNS, "msg_value")
-    ).select("event_id", "msg_value", *POSITION_COLUMNS)
+    ).select(
+        "event_id",
+        F.xxhash64("event_id").alias("id_hash"),
+        F.sha2(F.col("msg_value"), 256).alias("body_digest"),
+        *POSITION_COLUMNS,
+    )
     shared = (
-        readings.groupBy("event_id")
+        readings.groupBy("id_hash")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
+        .select("id_hash")
     )
-    # Adaptive execution broadcasts the shared ids when their measured size is small.
-    candidates = readings.join(shared.select("event_id"), "event_id", "left_semi")
+    # Adaptive execution broadcasts the candidate hashes when they are few.
+    candidates = readings.join(shared, "id_hash", "left_semi")
     return (
         candidates.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("topic_partition", "msg_offset").alias("distinct_positions"),
-            F.count_distinct("msg_value").alias("distinct_bodies"),
+            F.count_distinct("body_digest").alias("distinct_bodies"),
             F.min("broker_time").alias("first_broker_time"),
             F.max("broker_time").alias("last_broker_time"),
         )
+        .where(F.col("copies") >= 2)
     )
 
 

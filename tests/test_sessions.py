@@ -57,10 +57,10 @@ def test_gap_sessions_equal_the_replay(spark):
 def test_runs_equal_the_replay(spark):
     rows = made_up_readings()
     df = spark.createDataFrame(rows, SCHEMA)
-    members = runs(df, "car_id", "event_time", "event_id", F.col("speed") > 120, "2 seconds")
-    got = members.groupBy("car_id", "run_start").agg(
-        F.max("event_time").alias("end"), F.count(F.lit(1)).alias("n"), F.max("speed").alias("top")
-    ).collect()
+    got = runs(
+        df, "car_id", "event_time", "event_id", F.col("speed") > 120, "2 seconds",
+        [mergeable("count", "event_time", "n"), mergeable("max", "speed", "top")],
+    ).withColumnRenamed("last_time", "end").collect()
     expected = replay_runs(
         [(r[0], None if r[2] is None else micros(r[2]), r[1], r[3]) for r in rows],
         2 * SECOND,
