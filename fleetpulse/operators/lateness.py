@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.timebuckets import floor_time, interval_micros
 from fleetpulse.model import DEFAULT_WINDOW, METRIC_COLUMNS, WindowSpec
+from fleetpulse.session import materialize
 from fleetpulse.operators.windows import (
     alert_measures,
     merge_measures,
@@ -73,7 +74,7 @@ def judged_windows(
 ) -> DataFrame:
     """One row per (keys, batch, pane, window) with the pane's measures and
     ``counted``: whether the window still ended after the watermark."""
-    panes = batch_panes(alerts, batch, spec, *keys)
+    panes = materialize(batch_panes(alerts, batch, spec, *keys))
     marks = batch_watermarks(panes, spec.watermark)
     return (
         panes.join(marks, "batch")
@@ -101,6 +102,21 @@ def late_alert_metrics(
     return judged.groupBy("window").agg(*merge_measures()).select(*_metrics_columns())
 
 
+def loss_by_window(alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """Per window: all its alerts and those the counter keeps, from one pass."""
+    judged = judged_windows(alerts, batch, spec)
+    return judged.groupBy("window").agg(
+        F.sum("num_of_rows").alias("batch_rows"),
+        F.sum(F.when(F.col("counted"), F.col("num_of_rows")).otherwise(0)).alias("stream_rows"),
+    ).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "batch_rows",
+        "stream_rows",
+        F.greatest(F.col("batch_rows") - F.col("stream_rows"), F.lit(0)).alias("lost_rows"),
+    )
+
+
 def dropped_alert_windows(
     alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -150,7 +166,7 @@ def delay_sweep(
     The panes and the running event-time maximum do not depend on the delay,
     so they are computed once; each delay only shifts the watermark.
     """
-    panes = batch_panes(alerts, batch, spec)
+    panes = materialize(batch_panes(alerts, batch, spec))
     per_batch = panes.groupBy("batch").agg(F.max("max_event_time").alias("batch_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     seen = per_batch.select("batch", F.unix_micros(F.max("batch_max").over(earlier)).alias("seen_us"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import materialize
+
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
@@ -14,7 +16,9 @@ def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
     only the distinct values are ranked (a set far smaller than the rows:
     n distinct counts need a total of at least n(n+1)/2), and the ranks are
     joined back (adaptive execution broadcasts them once their size is known).
+    The input is materialised first, since it is read twice.
     """
+    df = materialize(df)
     levels = df.select(value).distinct()
     ranked = levels.select(
         value, F.dense_rank().over(Window.orderBy(F.col(value).desc())).cast("int").alias(rank)

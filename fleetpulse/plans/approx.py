@@ -10,6 +10,7 @@ from fleetpulse.functions.timebuckets import floor_time
 from fleetpulse.model import DEFAULT_WINDOW
 from fleetpulse.operators.windows import pane_micros, windows_of
 from fleetpulse.plans.inputs import TelemetryTables
+from fleetpulse.session import materialize
 
 # HyperLogLog precision: 2^12 registers, about 1.6% standard error.
 HLL_LG_K = 12
@@ -66,16 +67,17 @@ def approx_top_alert_cars(spark: SparkSession, folder: str) -> DataFrame:
 
     Alert counts per car are a partial aggregation (one row per car and
     task before the shuffle), so the counts are exact at the cost of a
-    sketch; the total is a scalar subquery.
+    sketch; the total is summed from the same per-car table.
     """
     alerts = TelemetryTables(spark, folder).alerts()
-    total = alerts.select(F.count(F.lit(1))).scalar()
-    per_car = (
-        alerts.where(F.col("car_id").isNotNull())
-        .groupBy("car_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("approx_alerts"))
+    # Counts per car, null car included, computed once; the total is their sum.
+    per_car = materialize(
+        alerts.groupBy("car_id").agg(F.count(F.lit(1)).cast("double").alias("approx_alerts"))
+    )
+    total = per_car.select(F.sum("approx_alerts")).scalar()
+    return per_car.where(
+        F.col("car_id").isNotNull() & (F.col("approx_alerts") >= F.lit(HEAVY_HITTER_SHARE) * total)
     )
-    return per_car.where(F.col("approx_alerts") >= F.lit(HEAVY_HITTER_SHARE) * total)
 
 
 # Jobs of this module, each (spark, folder) -> DataFrame.

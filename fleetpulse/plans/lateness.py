@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.model import DEFAULT_WINDOW, WindowSpec
 from fleetpulse.operators.lateness import (
@@ -14,9 +13,9 @@ from fleetpulse.operators.lateness import (
     dropped_alert_windows,
     late_alert_metrics,
     late_keyed_counts,
+    loss_by_window,
     update_log,
 )
-from fleetpulse.operators.windows import alert_metrics
 from fleetpulse.plans.inputs import TelemetryTables
 
 log = logging.getLogger(__name__)
@@ -50,21 +49,7 @@ def stream_update_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per window: complete batch count, what the stream keeps, and the loss."""
-    alerts = _alerts(spark, folder)
-    batch = alert_metrics(alerts, DEFAULT_WINDOW).select(
-        "window_start", "window_end", F.col("num_of_rows").alias("batch_rows")
-    )
-    stream = late_alert_metrics(alerts, broker_minute(), DEFAULT_WINDOW).select(
-        "window_start", F.col("num_of_rows").alias("stream_rows")
-    )
-    stream_rows = F.coalesce(F.col("stream_rows"), F.lit(0))
-    return batch.join(stream, "window_start", "left").select(
-        "window_start",
-        "window_end",
-        "batch_rows",
-        stream_rows.alias("stream_rows"),
-        F.greatest(F.col("batch_rows") - stream_rows, F.lit(0)).alias("lost_rows"),
-    )
+    return loss_by_window(_alerts(spark, folder), broker_minute(), DEFAULT_WINDOW)
 
 
 def stream_per_car_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,18 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fleetpulse/{job}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an aggregated table that several branches of a job consume: without
+    it each branch may prune the table differently, and the scan, decoding
+    and joins under it would run once per branch. The checkpoint is
+    reliable storage, so a lost executor does not force a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
