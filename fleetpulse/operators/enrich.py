@@ -32,6 +32,25 @@ def fleet_dimension(cars: DataFrame, models: DataFrame, colors: DataFrame) -> Da
     )
 
 
+def fleet_matches(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
+    """Per car id: how many enriched rows one reading of it becomes
+    (``matches``), and how many of those are black, white or silver.
+
+    Alert and stage counts can then be taken in one pass over the readings,
+    weighting each reading by its matches instead of materialising the
+    enriched rows.
+    """
+    from fleetpulse.functions.colors import SILVER_NAMES, normalize_color
+
+    color = normalize_color("color_name")
+    return fleet_dimension(cars, models, colors).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(color == "black").alias("black_matches"),
+        F.count_if(color == "white").alias("white_matches"),
+        F.count_if(color.isin(*SILVER_NAMES)).alias("silver_matches"),
+    )
+
+
 def enrich(
     readings: DataFrame,
     cars: DataFrame,

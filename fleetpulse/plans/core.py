@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.colors import SILVER_NAMES, normalize_color
 from fleetpulse.functions.rules import expected_gear as expected_gear_of
 from fleetpulse.functions.rules import alert_condition, rules_met
 from fleetpulse.model import (
@@ -18,7 +17,7 @@ from fleetpulse.model import (
 )
 from fleetpulse.operators.dedup import first_per_event
 from fleetpulse.operators.detect import detect_alerts as detect
-from fleetpulse.operators.enrich import enrich, fleet_dimension
+from fleetpulse.operators.enrich import enrich, fleet_matches
 from fleetpulse.operators.windows import alert_metrics, top_windows
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.session import broadcast_if_small, work_dir
@@ -134,14 +133,7 @@ def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     sum: the raw topic is scanned once instead of once per stage.
     """
     t = TelemetryTables(spark, folder)
-    color = normalize_color("color_name")
-    fleet = fleet_dimension(t.cars(), t.models(), t.colors())
-    per_car = fleet.groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_if(color == "black").alias("black_matches"),
-        F.count_if(color == "white").alias("white_matches"),
-        F.count_if(color.isin(*SILVER_NAMES)).alias("silver_matches"),
-    )
+    per_car = fleet_matches(t.cars(), t.models(), t.colors())
     decoded = decode_messages(t.messages("msg_value"), keep=()).withColumn(
         "expected_gear", expected_gear_of("speed", DEFAULT_RULES.kmh_per_gear)
     )

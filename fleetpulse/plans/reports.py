@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.colors import color_family
-from fleetpulse.functions.rules import alert_condition, gear_rule, rpm_rule, rules_met, speed_rule
+from fleetpulse.functions.rules import (
+    alert_condition,
+    expected_gear,
+    gear_rule,
+    rpm_rule,
+    rules_met,
+    speed_rule,
+)
+from fleetpulse.operators.enrich import fleet_matches
+from fleetpulse.session import broadcast_if_small
 from fleetpulse.functions.timebuckets import floor_time, interval_micros, utc_date
 from fleetpulse.operators.ranking import dense_rank_desc, top_n
 from fleetpulse.plans.inputs import TelemetryTables
@@ -117,26 +126,24 @@ def hourly_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
 def daily_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: readings, reporting cars, enriched rows, alerts, alerting cars."""
     t = TelemetryTables(spark, folder)
-    readings = t.readings().where(F.col("event_time").isNotNull())
-    per_day = readings.groupBy(utc_date("event_time").alias("event_date")).agg(
+    readings = (
+        t.readings()
+        .where(F.col("event_time").isNotNull())
+        .withColumn("expected_gear", expected_gear("speed"))
+    )
+    # One pass: each reading is weighted by the enriched rows it becomes.
+    weighted = readings.join(
+        broadcast_if_small(fleet_matches(t.cars(), t.models(), t.colors())), "car_id", "left"
+    )
+    matches = F.coalesce(F.col("matches"), F.lit(0))
+    alert = _is_alert() & (matches > 0)
+    return weighted.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("valid_readings"),
         F.count_distinct("car_id").alias("cars_reporting"),
-    )
-    enriched = t.enriched().where(F.col("event_time").isNotNull())
-    alert = _is_alert()
-    enriched_per_day = enriched.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("enriched_rows"),
-        F.count_if(alert).alias("alerts"),
+        F.sum(matches).cast("long").alias("enriched_rows"),
+        F.sum(F.when(alert, matches).otherwise(0)).cast("long").alias("alerts"),
         F.count_distinct(F.when(alert, F.col("car_id"))).alias("cars_alerting"),
     )
-    return per_day.join(enriched_per_day, "event_date", "left").select(
-        "event_date",
-        "valid_readings",
-        "cars_reporting",
-        F.coalesce("enriched_rows", F.lit(0)).alias("enriched_rows"),
-        F.coalesce("alerts", F.lit(0)).alias("alerts"),
-        F.coalesce("cars_alerting", F.lit(0)).alias("cars_alerting"),
-    )
 
 
 def rpm_by_gear_and_speed(spark: SparkSession, folder: str) -> DataFrame:
