@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import expected_gear
 from fleetpulse.model import DEFAULT_RULES, ENRICHED_COLUMNS, AlertRules
-from fleetpulse.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from fleetpulse.session import BROADCAST_MAX_ROWS, join_dimension
 
 
 def fleet_dimension(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
@@ -69,10 +69,12 @@ def enrich(
 
     The catalogues are small and always broadcast. The fleet is broadcast
     when its row count is under ``broadcast_max_rows``; a larger fleet is
-    shuffle-joined and adaptive execution splits the partitions of busy cars.
+    shuffle-joined with salted keys, so that the readings of a busy car are
+    spread over several tasks.
     """
-    fleet = broadcast_if_small(fleet_dimension(cars, models, colors), broadcast_max_rows)
-    return readings.join(fleet, "car_id").select(
+    fleet = fleet_dimension(cars, models, colors)
+    joined = join_dimension(readings, fleet, "car_id", "inner", broadcast_max_rows)
+    return joined.select(
         *ENRICHED_COLUMNS[:-1],
         expected_gear("speed", rules.kmh_per_gear).alias("expected_gear"),
         *keep,
@@ -109,14 +111,13 @@ def join_misses(
         .groupBy("car_id")
         .agg(F.max("stage").alias("stage"))
     )
-    stage = broadcast_if_small(stage, broadcast_max_rows)
+    labelled = join_dimension(readings, stage, "car_id", "left", broadcast_max_rows)
     reason = (
         F.when(F.col("stage").isNull(), F.lit("unknown_car"))
         .when(F.col("stage") == 1, F.lit("unknown_model"))
         .when(F.col("stage") == 2, F.lit("unknown_color"))
     )
     return (
-        readings.join(stage, "car_id", "left")
-        .where(F.col("stage").isNull() | (F.col("stage") < 3))
+        labelled.where(F.col("stage").isNull() | (F.col("stage") < 3))
         .withColumn("reason", reason)
     )

@@ -20,7 +20,7 @@ from fleetpulse.operators.detect import detect_alerts as detect
 from fleetpulse.operators.enrich import enrich, fleet_matches
 from fleetpulse.operators.windows import alert_metrics, top_windows
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import broadcast_if_small, work_dir
+from fleetpulse.session import join_dimension, work_dir
 from fleetpulse.sources.messages import (
     decode_messages,
     encode_messages,
@@ -137,7 +137,7 @@ def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_messages(t.messages("msg_value"), keep=()).withColumn(
         "expected_gear", expected_gear_of("speed", DEFAULT_RULES.kmh_per_gear)
     )
-    rows = decoded.join(broadcast_if_small(per_car), "car_id", "left")
+    rows = join_dimension(decoded, per_car, "car_id", "left")
     valid = F.col("event_id").isNotNull()
     alert = valid & F.coalesce(alert_condition(), F.lit(False)) & (F.col("matches") > 0)
 

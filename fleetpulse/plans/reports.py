@@ -15,7 +15,7 @@ from fleetpulse.functions.rules import (
     speed_rule,
 )
 from fleetpulse.operators.enrich import fleet_matches
-from fleetpulse.session import broadcast_if_small
+from fleetpulse.session import join_dimension
 from fleetpulse.functions.timebuckets import floor_time, interval_micros, utc_date
 from fleetpulse.operators.ranking import dense_rank_desc, top_n
 from fleetpulse.plans.inputs import TelemetryTables
@@ -132,8 +132,8 @@ def daily_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("expected_gear", expected_gear("speed"))
     )
     # One pass: each reading is weighted by the enriched rows it becomes.
-    weighted = readings.join(
-        broadcast_if_small(fleet_matches(t.cars(), t.models(), t.colors())), "car_id", "left"
+    weighted = join_dimension(
+        readings, fleet_matches(t.cars(), t.models(), t.colors()), "car_id", "left"
     )
     matches = F.coalesce(F.col("matches"), F.lit(0))
     alert = _is_alert() & (matches > 0)

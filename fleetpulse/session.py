@@ -40,6 +40,27 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fleetpulse/{job}-{uuid.uuid4().hex}"
 
 
+# Salts used when a large dimension is shuffle-joined: a key's rows on the big
+# side are spread over this many partitions.
+JOIN_SALTS = 16
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = JOIN_SALTS
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``key`` with hot keys split ``salts`` ways.
+
+    Each ``big`` row gets a salt from a hash of its own values (so a retried
+    task computes the same salt) and ``small`` is repeated once per salt, so
+    every ``big`` row still meets each matching ``small`` row exactly once. A
+    key holding a third of ``big`` then lands in ``salts`` tasks instead of
+    one; the cost is ``salts`` copies of the smaller side in the shuffle.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    spread = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    return big.withColumn("_salt", salt).join(spread, [key, "_salt"], how).drop("_salt")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -52,13 +73,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def join_dimension(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salts: int = JOIN_SALTS,
+) -> DataFrame:
+    """Join a data-sized table to a dimension on ``key``.
 
-    Counting a dimension is cheap (Parquet footers or a tiny join); above
-    the bound the plain DataFrame is returned and Spark shuffles both sides.
+    A dimension of at most ``max_rows`` rows (checked by counting it) is
+    broadcast: no shuffle of ``big``. A larger one is shuffle-joined with
+    salted keys, so a key holding a large share of ``big`` is still spread
+    over ``salts`` tasks.
     """
-    if df.isStreaming:
-        return df
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    if dim.count() <= max_rows:
+        return big.join(F.broadcast(dim), key, how)
+    return salted_join(big, dim, key, how, salts)

@@ -41,8 +41,27 @@ def test_fleet_broadcast_follows_the_row_bound(spark, data_dir, capsys):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert "SortMergeJoin" not in small
-    # Above the bound the fleet is shuffle-joined with the readings.
-    assert "SortMergeJoin" in large
+    # Above the bound the fleet is shuffle-joined with the readings, on salted keys.
+    assert "SortMergeJoin" in large and "_salt" in large
+
+
+def test_salted_join_equals_the_broadcast_join(spark, data_dir):
+    t = TelemetryTables(spark, f"{data_dir}/odd")
+    plain = enrich(t.readings(), t.cars(), t.models(), t.colors())
+    salted = enrich(t.readings(), t.cars(), t.models(), t.colors(), broadcast_max_rows=0)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_salted_left_join_keeps_every_row_once(spark):
+    from fleetpulse.session import salted_join
+
+    # Made-up rows: one hot key, a key missing on the small side, a null key.
+    big = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 0), (None, 1)], "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c")], "k int, name string")
+    got = salted_join(big, small, "k", "left", salts=4)
+    assert got.count() == 200 * 2 + 2
+    assert got.exceptAll(big.join(small, "k", "left")).count() == 0
 
 
 def test_pane_aggregation_precedes_the_window_fanout(spark, data_dir, capsys):
