@@ -108,3 +108,17 @@ def test_decode_parses_each_body_once(spark, capsys):
     decode_messages(messages(spark, ['{"event_id":"a"}'])).where("speed > 1").explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json") == 1
+
+
+def test_encoded_enrichment_job_round_trips(spark, data_dir):
+    from fleetpulse.plans.core import encode_enriched_messages, enrich_readings
+
+    folder = f"{data_dir}/odd"
+    encoded = encode_enriched_messages(spark, folder)
+    back = valid_readings(encoded, ENRICHED_SCHEMA, keep=())
+    expected = enrich_readings(spark, folder).withColumn(
+        "event_time", F.date_trunc("millisecond", "event_time")
+    )
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    keys = encoded.select("msg_key", F.get_json_object("msg_value", "$.car_id").alias("body_car"))
+    assert keys.where(~F.col("msg_key").eqNullSafe(F.col("body_car"))).count() == 0

@@ -164,3 +164,13 @@ def test_raw_topic_reads_a_table_stored_as_a_directory(spark, data_dir, scratch)
         raw_topic(scratch).read_stream(spark).selectExpr("CAST(msg_key AS STRING) msg_key", "CAST(msg_value AS STRING) msg_value"),
         f"{scratch}/ckpt"))
     assert out.read(spark).count() == messages.count()
+
+
+def test_console_metrics_sink_runs(spark, data_dir, scratch):
+    from fleetpulse.plans.streams import raw_topic
+
+    folder = f"{data_dir}/sf0.001"
+    query = fused_job(spark, raw_topic(folder), Dimensions.from_folder(spark, folder),
+                      MetricsSink(console=True), f"{scratch}/ckpt")
+    run_to_end(query)
+    assert query.lastProgress is not None
