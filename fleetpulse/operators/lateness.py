@@ -94,12 +94,23 @@ def _metrics_columns(window: str = "window") -> list[Column]:
     ]
 
 
+def kept_metrics(judged: DataFrame) -> DataFrame:
+    """Final window measures over the judged pairs the counter keeps."""
+    kept = judged.where("counted")
+    return kept.groupBy("window").agg(*merge_measures()).select(*_metrics_columns())
+
+
+def dropped_pairs(judged: DataFrame) -> DataFrame:
+    """One row: the alert-window pairs the watermark dropped."""
+    dropped = judged.where(~F.col("counted"))
+    return dropped.agg(F.coalesce(F.sum("num_of_rows"), F.lit(0)).alias("dropped_alert_windows"))
+
+
 def late_alert_metrics(
     alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW
 ) -> DataFrame:
     """Final window measures over the alerts the counter keeps."""
-    judged = judged_windows(alerts, batch, spec).where("counted")
-    return judged.groupBy("window").agg(*merge_measures()).select(*_metrics_columns())
+    return kept_metrics(judged_windows(alerts, batch, spec))
 
 
 def loss_by_window(alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
@@ -121,8 +132,7 @@ def dropped_alert_windows(
     alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW
 ) -> DataFrame:
     """One row: the alert-window pairs the watermark dropped."""
-    judged = judged_windows(alerts, batch, spec).where(~F.col("counted"))
-    return judged.agg(F.coalesce(F.sum("num_of_rows"), F.lit(0)).alias("dropped_alert_windows"))
+    return dropped_pairs(judged_windows(alerts, batch, spec))
 
 
 def update_log(alerts: DataFrame, batch: Column, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:

@@ -10,8 +10,9 @@ from fleetpulse.model import DEFAULT_WINDOW, WindowSpec
 from fleetpulse.operators.lateness import (
     broker_minute,
     delay_sweep,
-    dropped_alert_windows,
-    late_alert_metrics,
+    dropped_pairs,
+    judged_windows,
+    kept_metrics,
     late_keyed_counts,
     loss_by_window,
     update_log,
@@ -30,14 +31,16 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_alert_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Window measures an update-mode counter ends with when the topic is
     consumed one broker-time minute per micro-batch under a one-minute
-    watermark; late alerts are dropped per window."""
-    return late_alert_metrics(_alerts(spark, folder), broker_minute(), DEFAULT_WINDOW)
+    watermark; late alerts are dropped per window. The number of dropped
+    alert-window pairs is logged (it is read from the small pane table)."""
+    judged = judged_windows(_alerts(spark, folder), broker_minute(), DEFAULT_WINDOW)
+    watermark_drops(judged)
+    return kept_metrics(judged)
 
 
-def watermark_drops(spark: SparkSession, folder: str) -> int:
-    """Number of alert-window pairs the one-minute watermark drops."""
-    row = dropped_alert_windows(_alerts(spark, folder), broker_minute(), DEFAULT_WINDOW).first()
-    dropped = int(row["dropped_alert_windows"])
+def watermark_drops(judged: DataFrame) -> int:
+    """Report the alert-window pairs the watermark drops, and return their number."""
+    dropped = int(dropped_pairs(judged).first()["dropped_alert_windows"])
     log.info("watermark dropped %d alert-window pairs", dropped)
     return dropped
 
