@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timebuckets import floor_time, interval_micros
+from fleetpulse.session import materialize
 
 BUCKET = interval_micros("1 minute")
 
@@ -131,12 +132,16 @@ def runs(
     r = r.withColumn("_rn", rn).withColumn(
         "_frag", F.when(F.col("_in"), run_rn).otherwise(F.lit(-1))
     )
-    fragments = r.groupBy(key, "_bucket", "_frag").agg(
-        F.min("_rn").alias("_first_rn"),
-        F.max("_rn").alias("_last_rn"),
-        F.min(time).alias("_start"),
-        F.max(time).alias("_end"),
-        *partial,
+    # Read by two branches below, so written once instead of sorting the
+    # rows twice; it holds about one row per run and bucket.
+    fragments = materialize(
+        r.groupBy(key, "_bucket", "_frag").agg(
+            F.min("_rn").alias("_first_rn"),
+            F.max("_rn").alias("_last_rn"),
+            F.min(time).alias("_start"),
+            F.max(time).alias("_end"),
+            *partial,
+        )
     )
     member = F.col("_frag") > 0
     buckets = fragments.groupBy(key, "_bucket").agg(
