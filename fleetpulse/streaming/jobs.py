@@ -220,6 +220,10 @@ def dedup_job(
         *READING_COLUMNS, *POSITION_COLUMNS
     )
     seen_path = f"{checkpoint}/seen_event_ids"
+    # An empty marker keeps the output readable (with its schema) before any
+    # micro-batch has emitted a reading.
+    out_schema = readings.select(*DEDUP_COLUMNS).schema
+    spark.createDataFrame([], out_schema).write.mode("overwrite").parquet(f"{out_path}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

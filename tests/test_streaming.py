@@ -174,3 +174,11 @@ def test_console_metrics_sink_runs(spark, data_dir, scratch):
                       MetricsSink(console=True), f"{scratch}/ckpt")
     run_to_end(query)
     assert query.lastProgress is not None
+
+
+def test_dedup_stream_of_an_empty_topic_is_empty(spark, data_dir, scratch):
+    landing = Topic(path=f"{scratch}/landing")
+    read_table(spark, f"{data_dir}/sf0.001", "sensor_messages").limit(0).write.parquet(landing.path)
+    run_to_end(dedup_job(spark, landing, f"{scratch}/out", f"{scratch}/ckpt"))
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == 0 and "event_id" in out.columns
