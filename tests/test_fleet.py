@@ -21,3 +21,17 @@ def test_publish_replaces_the_whole_snapshot(spark, scratch):
 def test_preview_is_the_first_rows_by_key(spark):
     df = spark.createDataFrame([(i,) for i in range(50, 0, -1)], "k int")
     assert [r.k for r in preview(df, "k", 5).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_quarantine_of_a_clean_topic_is_empty(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.plans.core import quarantine_invalid_messages
+    from fleetpulse.sources.tables import read_table
+
+    clean = read_table(spark, f"{data_dir}/sf0.001", "sensor_messages").where(
+        F.get_json_object(F.col("msg_value").cast("string"), "$.event_id").isNotNull()
+    )
+    clean.write.parquet(f"{scratch}/sensor_messages.parquet")
+    got = quarantine_invalid_messages(spark, scratch)
+    assert got.count() == 0 and "reason" in got.columns
