@@ -14,14 +14,15 @@ def fleet_dimension(cars: DataFrame, models: DataFrame, colors: DataFrame) -> Da
     """Cars joined to their model and color: one row per full catalogue match.
 
     Joining the dimensions with each other first means the large reading
-    side is joined once instead of three times. Inner equi-joins associate,
+    side is joined once instead of three times. The planner broadcasts the
+    catalogues when their measured size is under its broadcast threshold. Inner equi-joins associate,
     so the result equals the chained lookups: a null or unknown key drops
     the car, a repeated row repeats it.
     """
     return (
         cars.select("car_id", "driver_id", "model_id", "color_id")
-        .join(F.broadcast(models.select("model_id", "car_brand", "car_model")), "model_id")
-        .join(F.broadcast(colors.select("color_id", "color_name")), "color_id")
+        .join(models.select("model_id", "car_brand", "car_model"), "model_id")
+        .join(colors.select("color_id", "color_name"), "color_id")
         .select(
             "car_id",
             "driver_id",
@@ -99,8 +100,8 @@ def join_misses(
     stage = (
         cars.select("car_id", "model_id", "color_id")
         .where(F.col("car_id").isNotNull())
-        .join(F.broadcast(model_ids), "model_id", "left")
-        .join(F.broadcast(color_ids), "color_id", "left")
+        .join(model_ids, "model_id", "left")
+        .join(color_ids, "color_id", "left")
         .select(
             "car_id",
             F.when(F.col("model_ok") & F.col("color_ok"), 3)

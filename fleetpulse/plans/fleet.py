@@ -97,8 +97,8 @@ def fleet_mix(spark: SparkSession, folder: str) -> DataFrame:
         distinct_cars(t.cars())
         .groupBy("model_id", "color_id")
         .agg(F.count(F.lit(1)).alias("cars"))
-        .join(F.broadcast(t.models()), "model_id")
-        .join(F.broadcast(t.colors()), "color_id")
+        .join(t.models(), "model_id")
+        .join(t.colors(), "color_id")
         .select("model_id", "color_id", "car_brand", "car_model", "color_name", "cars")
     )
 
