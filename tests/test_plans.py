@@ -40,8 +40,9 @@ def test_fleet_broadcast_follows_the_row_bound(spark, data_dir, capsys):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    assert "SortMergeJoin" not in small
-    # Above the bound the fleet is shuffle-joined with the readings, on salted keys.
+    # Under the bound the fleet is broadcast to the readings; above it the two
+    # are shuffle-joined on salted keys.
+    assert "BroadcastHashJoin" in small and "_salt" not in small
     assert "SortMergeJoin" in large and "_salt" in large
 
 
