@@ -86,10 +86,11 @@ def generate_readings(cars: DataFrame, start: datetime, ticks: int, seed: int) -
     if fleet.isEmpty():
         raise ValueError("cannot generate readings for an empty fleet")
     start_us = int(start.astimezone(timezone.utc).timestamp()) * 1_000_000 + start.microsecond
-    rows = fleet.select("car_id", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("tick"))
+    ticks_col = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks - 1).cast("long")))
+    rows = fleet.select("car_id", ticks_col.alias("tick"))
     return rows.select(
         _uuid4(seed).alias("event_id"),
-        F.timestamp_micros(F.lit(start_us) + F.col("tick").cast("long") * 1_000_000).alias("event_time"),
+        F.timestamp_micros(F.lit(start_us) + F.col("tick") * 1_000_000).alias("event_time"),
         "car_id",
         _uniform(seed, "speed", *SPEED_RANGE).alias("speed"),
         _uniform(seed, "rpm", *RPM_RANGE).alias("rpm"),
@@ -97,6 +98,53 @@ def generate_readings(cars: DataFrame, start: datetime, ticks: int, seed: int) -
     ).select(*READING_COLUMNS)
 
 
+# Buckets of the fleet in the streaming producer: each tick is emitted as
+# this many rows, one per bucket, and joined to the cars of its bucket.
+STREAM_BUCKETS = 64
+
+
+def reading_stream(
+    spark: SparkSession,
+    cars: DataFrame,
+    start: datetime,
+    seed: int,
+    ticks_per_batch: int = 1,
+    buckets: int = STREAM_BUCKETS,
+) -> DataFrame:
+    """Readings as an unbounded stream: one per car per tick, a tick being one
+    second after ``start``, ``ticks_per_batch`` ticks per micro-batch.
+
+    The ``rate-micro-batch`` source emits ``buckets`` rows per tick; each is
+    equi-joined to the cars of its bucket (a hash of the car id), so every
+    car gets exactly one reading per tick without a cross join, and the
+    values equal those of :func:`generate_readings` for the same seed.
+    """
+    fleet = (
+        cars.select("car_id")
+        .where(F.col("car_id").isNotNull())
+        .distinct()
+        .withColumn("bucket", F.pmod(F.xxhash64("car_id"), F.lit(buckets)))
+    )
+    ticks = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", ticks_per_batch * buckets)
+        .load()
+        .select(
+            F.expr(f"value div {int(buckets)}").alias("tick"),
+            F.pmod(F.col("value"), F.lit(buckets)).alias("bucket"),
+        )
+    )
+    start_us = int(start.astimezone(timezone.utc).timestamp()) * 1_000_000 + start.microsecond
+    return ticks.join(fleet, "bucket").select(
+        _uuid4(seed).alias("event_id"),
+        F.timestamp_micros(F.lit(start_us) + F.col("tick") * 1_000_000).alias("event_time"),
+        "car_id",
+        _uniform(seed, "speed", *SPEED_RANGE).alias("speed"),
+        _uniform(seed, "rpm", *RPM_RANGE).alias("rpm"),
+        _uniform(seed, "gear", *GEAR_RANGE).alias("gear"),
+    )
+
+
 def reading_messages(readings: DataFrame) -> DataFrame:
     """Readings as raw-topic messages, times with microseconds and offset."""
     return encode_messages(readings, "car_id", timestamp_format=PRODUCER_TIME_FORMAT)

@@ -70,3 +70,19 @@ def test_generated_fleet_size_is_bounded(spark):
 
     with pytest.raises(ValueError):
         generate_fleet(spark, 9_000_001, 1, [1], [1])
+
+
+def test_reading_stream_equals_the_batch_generator(spark, fleet, tmp_path):
+    from fleetpulse.sources.synthetic import reading_stream
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for _ in range(2):  # two runs of one micro-batch (5 ticks) each, on one checkpoint
+        query = (
+            reading_stream(spark, fleet, START, 7, ticks_per_batch=5, buckets=4)
+            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    got = spark.read.parquet(out)
+    expected = generate_readings(fleet, START, 10, 7)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
