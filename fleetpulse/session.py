@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is broadcast to every executor; larger
-# ones are joined with a shuffle, where adaptive execution splits hot keys.
+# ones are joined with a shuffle on salted keys (see join_dimension).
 BROADCAST_MAX_ROWS = 1_000_000
 
 
