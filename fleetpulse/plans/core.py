@@ -65,6 +65,7 @@ def quarantine_invalid_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings with driver, brand, model, color and expected gear."""
     return TelemetryTables(spark, folder).enriched()
 
 
@@ -74,6 +75,7 @@ def encode_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched readings that break at least one alert rule, repeats kept."""
     return TelemetryTables(spark, folder).alerts()
 
 

@@ -41,6 +41,7 @@ def publish_model_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_color_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the color catalogue as stored (nothing trimmed or filtered)."""
     colors = TelemetryTables(spark, folder).colors()
     return publish(colors, f"{work_dir(spark, 'dimensions')}/car_colors", "color_id")
 
@@ -52,6 +53,7 @@ def publish_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 fleet rows by ascending car id."""
     return preview(TelemetryTables(spark, folder).cars(), "car_id")
 
 

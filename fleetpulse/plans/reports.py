@@ -44,6 +44,7 @@ def alert_rule_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_per_car(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car's alerts: count, per rule, top speed, first and last alert time."""
     alerts = TelemetryTables(spark, folder).alerts()
     return alerts.groupBy("car_id").agg(
         F.count(F.lit(1)).alias("alerts"),
@@ -80,6 +81,7 @@ def alerts_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_by_color_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, alerts and alert share per color family (black, white, silver, other)."""
     enriched = TelemetryTables(spark, folder).enriched()
     return (
         enriched.groupBy(color_family("color_name").alias("color_family"))
@@ -105,6 +107,7 @@ def top_speeding_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gear_mismatch_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched readings per (expected gear, actual gear) pair: how the gear rule fires."""
     enriched = TelemetryTables(spark, folder).enriched()
     return (
         enriched.where(F.col("gear").isNotNull() & F.col("expected_gear").isNotNull())
@@ -115,6 +118,7 @@ def gear_mismatch_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched readings, alerts and alert share per UTC hour of event time."""
     enriched = TelemetryTables(spark, folder).enriched().where(F.col("event_time").isNotNull())
     return (
         enriched.groupBy(floor_time("event_time", HOUR).alias("hour_start"))
