@@ -83,3 +83,13 @@ def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark, data_dir):
     assert spread_narrow_scan(narrow).rdd.getNumPartitions() == min(cores, narrow.rdd.getNumPartitions() * 16)
     wide = spark.range(0, 1000, numPartitions=cores * 2)
     assert spread_narrow_scan(wide) is wide
+
+
+def test_join_misses_are_the_same_with_salted_joins(spark, data_dir):
+    from fleetpulse.operators.enrich import join_misses
+
+    t = TelemetryTables(spark, f"{data_dir}/odd")
+    plain = join_misses(t.readings(), t.cars(), t.models(), t.colors())
+    salted = join_misses(t.readings(), t.cars(), t.models(), t.colors(), broadcast_max_rows=0)
+    assert plain.count() > 0
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
