@@ -182,3 +182,41 @@ def test_dedup_stream_of_an_empty_topic_is_empty(spark, data_dir, scratch):
     run_to_end(dedup_job(spark, landing, f"{scratch}/out", f"{scratch}/ckpt"))
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == 0 and "event_id" in out.columns
+
+
+def test_refreshed_fleet_applies_to_later_readings_only(spark, data_dir, scratch):
+    from fleetpulse.model import ENRICHED_SCHEMA
+    from fleetpulse.sources.messages import valid_readings
+    from fleetpulse.streaming.refresh import EnrichmentStream, publish_snapshot
+
+    folder = f"{data_dir}/sf0.001"
+    messages = read_table(spark, folder, "sensor_messages")
+    middle = messages.select(F.percentile(F.unix_micros("broker_time"), 0.5)).first()[0]
+    first = messages.where(F.unix_micros("broker_time") < middle)
+    later = messages.where(F.unix_micros("broker_time") >= middle)
+    dims = Dimensions.from_folder(spark, folder)
+    landing = Topic(path=f"{scratch}/landing")
+    out = Topic(path=f"{scratch}/enriched")
+    cars_root = f"{scratch}/cars"
+    stream = EnrichmentStream(
+        spark, landing, out, f"{scratch}/ckpt",
+        Dimensions(spark.read.parquet(publish_snapshot(dims.cars, cars_root, 0)), dims.models, dims.colors),
+        cars_root=cars_root,
+    )
+    first.write.parquet(landing.path)
+    stream.run_available()
+    # The new snapshot moves every car to one catalogue model.
+    model = dims.models.orderBy("model_id").first()
+    stream.refresh_cars(dims.cars.withColumn("model_id", F.lit(model.model_id)))
+    later.write.mode("append").parquet(landing.path)
+    stream.run_available()
+
+    enriched = valid_readings(out.read(spark), ENRICHED_SCHEMA, keep=())
+    first_ids = valid_readings(first, keep=()).select("event_id")
+    later_ids = valid_readings(later, keep=()).select("event_id")
+    # Ids delivered on both sides of the cut (retries) belong to neither group.
+    after = enriched.join(later_ids.exceptAll(first_ids).distinct(), "event_id", "left_semi")
+    before = enriched.join(first_ids.exceptAll(later_ids).distinct(), "event_id", "left_semi")
+    assert after.count() > 0 and before.count() > 0
+    assert after.where(F.col("model_name").eqNullSafe(F.lit(model.car_model))).count() == after.count()
+    assert before.where(~F.col("model_name").eqNullSafe(F.lit(model.car_model))).count() > 0
