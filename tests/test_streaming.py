@@ -215,8 +215,8 @@ def test_refreshed_fleet_applies_to_later_readings_only(spark, data_dir, scratch
     first_ids = valid_readings(first, keep=()).select("event_id")
     later_ids = valid_readings(later, keep=()).select("event_id")
     # Ids delivered on both sides of the cut (retries) belong to neither group.
-    after = enriched.join(later_ids.exceptAll(first_ids).distinct(), "event_id", "left_semi")
-    before = enriched.join(first_ids.exceptAll(later_ids).distinct(), "event_id", "left_semi")
+    after = enriched.join(later_ids.join(first_ids, "event_id", "left_anti"), "event_id", "left_semi")
+    before = enriched.join(first_ids.join(later_ids, "event_id", "left_anti"), "event_id", "left_semi")
     assert after.count() > 0 and before.count() > 0
     assert after.where(F.col("model_name").eqNullSafe(F.lit(model.car_model))).count() == after.count()
     assert before.where(~F.col("model_name").eqNullSafe(F.lit(model.car_model))).count() > 0
