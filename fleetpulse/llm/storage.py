@@ -1,0 +1,19 @@
+"""Tables written once to the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fleetpulse.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it from there.
+
+    Later steps then neither repeat the work nor lose it with an executor, and
+    the planner sees the table's real size when it chooses between a broadcast
+    and a shuffle.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
