@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import language, mixing, near_duplicates, passages
+from fleetpulse.llm import hmm, language, mixing, near_duplicates, passages
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +53,9 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 words or more that came before."""
     kept = passages.remove_repeated_passages(_read(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model learned from nine tenths of them."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return hmm.score_texts(docs.withColumn("held_out", held_out(F.col("doc_id"), 10, 0)))
