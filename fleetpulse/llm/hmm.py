@@ -8,19 +8,17 @@ word, seen or not, so has a probability, and they add up to one.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text import WordHasher, signed
+from fleetpulse.llm.text import signed, word_bounds, word_hashes
 
 OWN_SYMBOLS = 2048
 CLASSES = 256
@@ -33,9 +31,16 @@ SEGMENT = 128
 _BATCH_TOKENS = 1 << 18
 
 
-def token_key(word: bytes) -> int:
-    """A hash of the word whose lowest byte is its class."""
-    return xxhash.xxh3_64_intdigest(word) & ~0xFF | zlib.crc32(word[-2:]) & 0xFF
+def token_keys(text: bytes | None) -> np.ndarray:
+    """A hash of each word, A-Z read as a-z; its lowest byte is the class, from the last two letters."""
+    if not text:
+        return np.empty(0, np.int64)
+    text = text.lower()
+    starts, ends = word_bounds(text)
+    letters = np.frombuffer(text, np.uint8).astype(np.int64)
+    before = np.where(ends - starts > 1, letters[ends - 2], 0)
+    kind = letters[ends - 1] * 37 + before * 101 & 0xFF
+    return signed(word_hashes(text)) & ~0xFF | kind
 
 
 @dataclass
@@ -56,10 +61,9 @@ class Vocabulary:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(token_key)
     for batch in batches:
-        words = [hasher.hashes((x.as_py() or b"").lower().split()) for x in batch["text"]]
-        keys, n = np.unique(signed(np.concatenate(words)), return_counts=True)
+        found = [np.empty(0, np.int64), *(token_keys(x.as_py()) for x in batch["text"])]
+        keys, n = np.unique(np.concatenate(found), return_counts=True)
         yield pa.record_batch({"key": keys, "n": n})
 
 
@@ -96,12 +100,12 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, v = WordHasher(token_key), shared.value
+        v = shared.value
         class_log, count_log = np.log10(v.class_mass), np.log10(v.counts + ADDED)
         for batch in batches:
             symbols, known, base, inner, rare = [], [], [], [], []
             for text in batch["text"]:
-                keys = signed(hasher.hashes((text.as_py() or b"").lower().split()))
+                keys = token_keys(text.as_py())
                 at = np.minimum(np.searchsorted(v.keys, keys), max(0, len(v.keys) - 1))
                 found = v.keys[at] == keys if len(v.keys) else np.zeros(len(keys), bool)
                 kind = keys & 0xFF

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import hmm, language, mixing, near_duplicates, passages
+from fleetpulse.llm import decontaminate, hmm, language, mixing, near_duplicates, passages, top_k
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +59,16 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a language model learned from nine tenths of them."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return hmm.score_texts(docs.withColumn("held_out", held_out(F.col("doc_id"), 10, 0)))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return top_k.exact_top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passage of a document that repeats a benchmark item."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.benchmark_matches(docs, _read(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.inline(found))

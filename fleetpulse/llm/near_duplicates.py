@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text import WordHasher, signed, window_hashes
+from fleetpulse.llm.text import signed, window_hashes, word_hashes
 
 SKETCH = 48
 #: Least share of a union's sketch (percent) that two documents must have in common to be
@@ -27,23 +27,22 @@ SKETCH = 48
 LEAST_ESTIMATE = 50
 
 
-def shingle_set(text: bytes | None, size: int, hasher: WordHasher) -> np.ndarray:
+def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Hashes of the distinct shingles in ascending order; A-Z count as a-z.
 
     A text with fewer words than ``size`` has its whole word sequence as one
     shingle; one without words, or null, has none.
     """
-    words = (text or b"").lower().split()
-    return np.unique(signed(window_hashes(hasher.hashes(words), min(size, len(words)) or 1)))
+    words = word_hashes(text and text.lower())
+    return np.unique(signed(window_hashes(words, min(size, len(words)) or 1)))
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in batches:
             count, digest, sketch = [], [], []
             for text in batch["text"]:
-                values = shingle_set(text.as_py(), size, hasher)
+                values = shingle_set(text.as_py(), size)
                 count.append(len(values))
                 digest.append(xxhash.xxh3_128_digest(values))
                 sketch.append(values[:SKETCH])
@@ -61,10 +60,9 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in batches:
             for ids, texts in zip(_parts(batch["doc_id"]), _parts(batch["text"]), strict=True):
-                sets = [shingle_set(text.as_py(), size, hasher) for text in texts]
+                sets = [shingle_set(text.as_py(), size) for text in texts]
                 yield pa.record_batch({"id": ids, "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     return docs.mapInArrow(run, "id long, shingles array<long>")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text import WordHasher, doubled, signed, window_hashes
+from fleetpulse.llm.text import doubled, signed, window_hashes, word_hashes
 
 
 def sliding(values: np.ndarray, width: int, best=np.minimum) -> np.ndarray:
@@ -23,16 +23,19 @@ def sliding(values: np.ndarray, width: int, best=np.minimum) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def _levels(text: bytes | None, first: int, last: int, hasher: WordHasher):
-    """Words, and for ``first``, twice that ... up to ``last``, the hashes of all windows."""
-    words = (text or b"").split()
+def _levels(text: bytes | None, first: int, last: int) -> list[np.ndarray]:
+    """For ``first``, twice that ... up to ``last`` words, the hashes of all windows.
+
+    Nothing for a text with fewer words than ``last``.
+    """
+    words = word_hashes(text)
     if len(words) < last:
-        return words, []
-    levels = [window_hashes(hasher.hashes(words), first)]
+        return []
+    levels = [window_hashes(words, first)]
     while first < last:
         levels.append(doubled(levels[-1], first))
         first *= 2
-    return words, [signed(level) for level in levels]
+    return [signed(level) for level in levels]
 
 
 def _anchors(level: np.ndarray, windows: int) -> np.ndarray:
@@ -66,14 +69,13 @@ def _hashes_of_level(table: DataFrame, at: int, first: int, last: int) -> DataFr
     before = [f"repeated_{i}" for i in range(at)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in batches:
             rows, hashes, counts = [], [], []
             columns = [batch[name] for name in ("text", *before)]
             for row, (text, *held) in enumerate(zip(*columns, strict=True)):
                 if held and not held[-1].is_valid:
                     continue
-                _, levels = _levels(text.as_py(), first, last, hasher)
+                levels = _levels(text.as_py(), first, last)
                 if not levels:
                     continue
                 starts = _alive(levels, [np.asarray(x.values) for x in held])
@@ -100,15 +102,12 @@ def _without(table: DataFrame, levels: int, first: int, last: int) -> DataFrame:
     before = [f"repeated_{i}" for i in range(levels)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in batches:
             total, removed, texts = [], [], []
             columns = [batch[name] for name in ("text", "owned", *before)]
             for text, owned, *held in zip(*columns, strict=True):
-                if held[-1].is_valid:
-                    words, found = _levels(text.as_py(), first, last, hasher)
-                else:
-                    words, found = (text.as_py() or b"").split(), []
+                words = (text.as_py() or b"").split()
+                found = _levels(text.as_py(), first, last) if held[-1].is_valid else []
                 total.append(len(words))
                 if found:
                     starts = _alive(found, [np.asarray(x.values) for x in held])

@@ -7,10 +7,9 @@ what ``bytes.split()`` returns; they are never decoded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,25 +31,43 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-class WordHasher(dict):
-    """64-bit hashes of words, remembered for up to ``limit`` short words."""
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_LONG = 1 << 21
 
-    def __init__(
-        self, digest: Callable[[bytes], int] = xxhash.xxh3_64_intdigest, limit: int = 400_000
-    ):
-        super().__init__()
-        self.digest, self.limit = digest, limit
 
-    def __missing__(self, word: bytes) -> int:
-        value = self.digest(word)
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = value
-        return value
+@lru_cache(maxsize=1)
+def _powers(size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, _A))
 
-    def hashes(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and where it ends."""
+    white = np.ones(len(text) + 2, bool)
+    white[1:-1] = _WHITE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """A 64-bit hash of each word: a polynomial over its bytes, mixed with its length."""
+    if not text:
+        return np.empty(0, np.uint64)
+    if len(text) > _LONG:  # in parts, for the memory's sake
+        words = text.split()
+        parts = [b" ".join(words[at : at + 100_000]) for at in range(0, len(words), 100_000)]
+        if len(parts) > 1:
+            return np.concatenate([word_hashes(part) for part in parts])
+    starts, ends = word_bounds(text)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    size = ends - starts
+    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    longest = int(size.max())
+    powers = _powers(1 << max(10, longest.bit_length()))
+    letters = np.frombuffer(text, np.uint8)[inside + np.repeat(starts, size)]
+    sums = np.add.reduceat(_BYTES[letters] * powers[inside], np.cumsum(size) - size)
+    return mix(sums + size.astype(np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
