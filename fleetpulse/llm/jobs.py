@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontaminate, hmm, language, mixing, near_duplicates, passages, top_k
+from fleetpulse.llm import (
+    boilerplate,
+    decontaminate,
+    hmm,
+    language,
+    mixing,
+    near_duplicates,
+    passages,
+    surrogates,
+    top_k,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +82,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.benchmark_matches(docs, _read(spark, folder, "benchmark"))
     return docs.select("doc_id", F.inline(found))
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "source")
+    cleaned = boilerplate.remove_shared_lines(docs)
+    return cleaned.select("doc_id", F.col("_lines.total").alias("n_lines"), F.col("_lines.removed").alias("n_removed"), "text")
+
+
+def texts_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data and credentials replaced by surrogates."""
+    return surrogates.replace_personal_data(_read(spark, folder, "documents").select("doc_id", "text"), "corpus")
