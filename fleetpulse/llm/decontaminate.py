@@ -144,8 +144,8 @@ def find_items(index: BenchmarkIndex, shingles: np.ndarray, threshold: float) ->
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> Column:
     """A column with the items of ``benchmark`` (item_id, text) that a document's text repeats.
 
-    Each entry is (item_id, start_word, n_words, similarity) for the most alike
-    window of the item's own number of words. Shingles are of five words, A-Z
+    Each entry is (item_id, start_word, n_words, similarity) for the first of the most alike
+    windows of the item's own number of words. Shingles are of five words, A-Z
     read as a-z. Windows are fingerprinted, an index finds every item within
     ``RADIUS`` bits, and the weighted similarity of the full shingle sets
     decides. Items that are null, have no id or fewer than five words are not

@@ -87,6 +87,11 @@ def _ngrams(pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield bucket, starts
 
 
+def _slices(rows):
+    """Parts of up to 1,000 rows of a batch or a series, so that few texts are held decoded."""
+    return (rows[at : at + 1000] for at in range(0, len(rows), 1000))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
 
@@ -98,7 +103,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
         counts.clear()
 
-    for batch in batches:
+    for batch in (part for whole in batches for part in _slices(whole)):
         frame = pd.DataFrame({"lang": batch["lang"].to_pylist(), "text": batch["text"].to_pylist()})
         for lang, texts in frame.groupby("lang", sort=False)["text"]:
             if lang not in counts:
@@ -168,7 +173,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield predict(shared.value, [_decoded(x) for x in part])
+            scored = [predict(shared.value, [_decoded(x) for x in some]) for some in _slices(part)]
+            yield pd.concat(scored or [predict(shared.value, [])])
 
     score.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(score, "lang string, score double")(F.col(text).cast("binary"))
