@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import expected_gear
 from fleetpulse.model import DEFAULT_RULES, ENRICHED_COLUMNS, AlertRules
-from fleetpulse.session import BROADCAST_MAX_ROWS, join_dimension
+from fleetpulse.session import join_dimension
 
 
 def fleet_dimension(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """Cars joined to their model and color: one row per full catalogue match.
 
     Joining the dimensions with each other first means the large reading
-    side is joined once instead of three times. The planner broadcasts the
-    catalogues when their measured size is under its broadcast threshold. Inner equi-joins associate,
-    so the result equals the chained lookups: a null or unknown key drops
-    the car, a repeated row repeats it.
+    side is joined once instead of three times. Inner equi-joins associate, so
+    the result equals the chained lookups: a null or unknown key drops the car,
+    a repeated row repeats it.
     """
     return (
         cars.select("car_id", "driver_id", "model_id", "color_id")
@@ -58,7 +57,6 @@ def enrich(
     models: DataFrame,
     colors: DataFrame,
     rules: AlertRules = DEFAULT_RULES,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add driver, brand, model, color and expected gear to each reading.
@@ -68,13 +66,10 @@ def enrich(
     Names are kept as stored. ``keep`` carries extra reading columns (such
     as broker positions) through.
 
-    The catalogues are small and always broadcast. The fleet is broadcast
-    when its row count is under ``broadcast_max_rows``; a larger fleet is
-    shuffle-joined with salted keys, so that the readings of a busy car are
-    spread over several tasks.
+    The readings meet the joined dimensions once; see ``join_dimension``.
     """
     fleet = fleet_dimension(cars, models, colors)
-    joined = join_dimension(readings, fleet, "car_id", "inner", broadcast_max_rows)
+    joined = join_dimension(readings, fleet, "car_id", "inner")
     return joined.select(
         *ENRICHED_COLUMNS[:-1],
         expected_gear("speed", rules.kmh_per_gear).alias("expected_gear"),
@@ -87,7 +82,6 @@ def join_misses(
     cars: DataFrame,
     models: DataFrame,
     colors: DataFrame,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Readings that enrichment drops, with the first lookup that failed.
 
@@ -112,7 +106,7 @@ def join_misses(
         .groupBy("car_id")
         .agg(F.max("stage").alias("stage"))
     )
-    labelled = join_dimension(readings, stage, "car_id", "left", broadcast_max_rows)
+    labelled = join_dimension(readings, stage, "car_id", "left")
     reason = (
         F.when(F.col("stage").isNull(), F.lit("unknown_car"))
         .when(F.col("stage") == 1, F.lit("unknown_model"))

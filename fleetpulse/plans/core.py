@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.functions.rules import expected_gear as expected_gear_of
-from fleetpulse.functions.rules import alert_condition, rules_met
 from fleetpulse.model import (
     DEFAULT_RULES,
     DEFAULT_WINDOW,
     POSITION_COLUMNS,
     READING_COLUMNS,
+    READING_SCHEMA,
     AlertRules,
     WindowSpec,
 )
 from fleetpulse.operators.dedup import first_per_event
 from fleetpulse.operators.detect import detect_alerts as detect
-from fleetpulse.operators.enrich import enrich, fleet_matches
+from fleetpulse.operators.enrich import enrich
 from fleetpulse.operators.windows import alert_metrics, top_windows
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import join_dimension, work_dir
+from fleetpulse.session import work_dir
 from fleetpulse.sources.messages import (
-    decode_messages,
     encode_messages,
-    parse_reading,
+    parse_body,
     rejection_reason,
 )
 
@@ -42,14 +42,15 @@ def decode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become a reading, with the reason and raw text."""
-    event_id = parse_reading(F.col("msg_value")).getField("event_id")
-    return messages.select(
+    only_id = T.StructType([READING_SCHEMA["event_id"]])
+    parsed = messages.withColumn("_parsed", parse_body(F.col("msg_value"), only_id))
+    return parsed.select(
         "topic_partition",
         "msg_offset",
         "broker_time",
         F.col("msg_key").cast("string").alias("msg_key"),
         F.col("msg_value").cast("string").alias("msg_value"),
-        rejection_reason(F.col("msg_value"), event_id).alias("reason"),
+        rejection_reason(F.col("msg_value"), F.col("_parsed")).alias("reason"),
     ).where(F.col("reason").isNotNull())
 
 
@@ -124,42 +125,44 @@ def dedup_alert_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return alert_metrics(alerts, DEFAULT_WINDOW)
 
 
-def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of every stage, a re-check of the alerts against the rules,
-    and the seven measures over all alerts, as one row, in one pass.
-
-    Whether a reading alerts depends only on the reading, and enrichment
-    repeats a reading once per full dimension match. So each decoded message
-    is joined once to a per-car summary of the fleet (number of full matches
-    and of black, white and silver matches) and every count is a weighted
-    sum: the raw topic is scanned once instead of once per stage.
+def audit_alerts(alerts: DataFrame) -> DataFrame:
+    """One row: alerts, those that meet no rule, and the seven measures over all of them.
+
+    The rules are written out here once more, apart from the conditions that
+    detection uses, so that a fault there shows.
     """
-    t = TelemetryTables(spark, folder)
-    per_car = fleet_matches(t.cars(), t.models(), t.colors())
-    decoded = decode_messages(t.messages("msg_value"), keep=()).withColumn(
-        "expected_gear", expected_gear_of("speed", DEFAULT_RULES.kmh_per_gear)
+    rules = DEFAULT_RULES
+    met = F.expr(
+        f"speed > {rules.max_speed} or rpm > {rules.max_rpm} or gear <> expected_gear"
+    )
+    color = F.expr("lower(trim(color_name))")
+    return alerts.agg(
+        F.count("*").alias("alert_rows"),
+        F.count_if(~F.coalesce(met, F.lit(False))).alias("alerts_meeting_no_rule"),
+        F.count("*").alias("num_of_rows"),
+        F.count_if(color == "black").alias("num_of_black"),
+        F.count_if(color == "white").alias("num_of_white"),
+        F.count_if(color.isin("gray", "grey", "silver")).alias("num_of_silver"),
+        F.max("speed").alias("maximum_speed"),
+        F.max("gear").alias("maximum_gear"),
+        F.max("rpm").alias("maximum_rpm"),
     )
-    rows = join_dimension(decoded, per_car, "car_id", "left")
-    valid = F.col("event_id").isNotNull()
-    alert = valid & F.coalesce(alert_condition(), F.lit(False)) & (F.col("matches") > 0)
-
-    def weighted(cond, weight):
-        return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
-
-    return rows.agg(
-        F.count(F.lit(1)).alias("raw_messages"),
-        F.count_if(valid).alias("valid_readings"),
-        weighted(valid, "matches").alias("enriched_rows"),
-        weighted(alert, "matches").alias("alert_rows"),
-        weighted(alert & (rules_met() == 0), "matches").alias("alerts_meeting_no_rule"),
-        weighted(alert, "matches").alias("num_of_rows"),
-        weighted(alert, "black_matches").alias("num_of_black"),
-        weighted(alert, "white_matches").alias("num_of_white"),
-        weighted(alert, "silver_matches").alias("num_of_silver"),
-        F.max(F.when(alert, F.col("speed"))).alias("maximum_speed"),
-        F.max(F.when(alert, F.col("gear"))).alias("maximum_gear"),
-        F.max(F.when(alert, F.col("rpm"))).alias("maximum_rpm"),
+
+
+def reconcile_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each stage really gives, and an audit of the alerts, as one row."""
+    t = TelemetryTables(spark, folder)
+    enriched = t.enriched()
+    stages = (
+        t.messages("topic_partition").agg(F.count("*").alias("raw_messages")),
+        t.readings().agg(F.count("*").alias("valid_readings")),
+        enriched.agg(F.count("*").alias("enriched_rows")),
+        audit_alerts(detect(enriched)),
     )
+    rows = stages[0]
+    for stage in stages[1:]:  # each has one row; a column is null in all rows but its own
+        rows = rows.unionByName(stage, allowMissingColumns=True)
+    return rows.agg(*[F.max(name).alias(name) for name in rows.columns])
 
 
 # Jobs of this module, each (spark, folder) -> DataFrame.

@@ -10,7 +10,7 @@ from fleetpulse.model import DEFAULT_RULES, POSITION_COLUMNS, AlertRules
 from fleetpulse.operators.detect import detect_alerts
 from fleetpulse.operators.enrich import enrich
 from fleetpulse.sources.messages import valid_readings
-from fleetpulse.sources.tables import read_table, spread_narrow_scan
+from fleetpulse.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class TelemetryTables:
         return read_table(self.spark, self.folder, name, list(columns) or None)
 
     def messages(self, *columns: str) -> DataFrame:
-        """The raw topic, spread over the cores when the files split too few ways."""
-        return spread_narrow_scan(self.table("sensor_messages", *columns))
+        """The raw topic."""
+        return self.table("sensor_messages", *columns)
 
     def cars(self) -> DataFrame:
         return self.table("cars", "car_id", "driver_id", "model_id", "color_id")

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders, stored tables and dimension joins."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is broadcast to every executor; larger
-# ones are joined with a shuffle on salted keys (see join_dimension).
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,27 +35,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fleetpulse/{job}-{uuid.uuid4().hex}"
 
 
-# Salts used when a large dimension is shuffle-joined: a key's rows on the big
-# side are spread over this many partitions.
-JOIN_SALTS = 16
-
-
-def salted_join(
-    big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = JOIN_SALTS
-) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key`` with hot keys split ``salts`` ways.
-
-    Each ``big`` row gets a salt from a hash of its own values (so a retried
-    task computes the same salt) and ``small`` is repeated once per salt, so
-    every ``big`` row still meets each matching ``small`` row exactly once. A
-    key holding a third of ``big`` then lands in ``salts`` tasks instead of
-    one; the cost is ``salts`` copies of the smaller side in the shuffle.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
-    spread = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    return big.withColumn("_salt", salt).join(spread, [key, "_salt"], how).drop("_salt")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -73,21 +47,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_dimension(
-    big: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    salts: int = JOIN_SALTS,
-) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it from there.
+
+    Later steps then neither repeat the work nor lose it with an executor, and
+    the planner sees the table's real size when it chooses between a broadcast
+    and a shuffle.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_dimension(big: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a data-sized table to a dimension on ``key``.
 
-    A dimension of at most ``max_rows`` rows (checked by counting it) is
-    broadcast: no shuffle of ``big``. A larger one is shuffle-joined with
-    salted keys, so a key holding a large share of ``big`` is still spread
-    over ``salts`` tasks.
+    The dimension is stored first. The planner so knows its bytes and
+    broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``; above, it
+    shuffles both sides, and adaptive execution splits the partition of a busy key.
     """
-    if dim.count() <= max_rows:
-        return big.join(F.broadcast(dim), key, how)
-    return salted_join(big, dim, key, how, salts)
+    return big.join(stored(dim, "dimension"), key, how)

@@ -3,7 +3,7 @@
 from fleetpulse.sources.messages import (
     decode_messages,
     encode_messages,
-    parse_reading,
+    parse_body,
     rejection_reason,
     valid_readings,
 )
@@ -12,7 +12,7 @@ from fleetpulse.sources.tables import read_dimension, read_table, write_dimensio
 __all__ = [
     "decode_messages",
     "encode_messages",
-    "parse_reading",
+    "parse_body",
     "read_dimension",
     "read_table",
     "rejection_reason",

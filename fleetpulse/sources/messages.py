@@ -29,6 +29,7 @@ JSON_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "enableDateTimeParsingFallback": "true",
+    "allowSingleQuotes": "false",
 }
 
 # to_json options for published messages: UTC, cut to the millisecond.
@@ -43,9 +44,16 @@ REASON_NOT_OBJECT = "not_object"
 REASON_MISSING_EVENT_ID = "missing_event_id"
 
 
-def parse_reading(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:
-    """Struct of typed fields parsed from a binary or text JSON body."""
-    return F.from_json(value.cast("string"), schema, JSON_READ_OPTIONS)
+def parse_body(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:
+    """Struct (body, end) parsed from a binary or text JSON body.
+
+    The parser stops at the end of the first value. So the text is parsed as
+    one field of an object with a second field behind it: ``end`` is 1 only if
+    the text is one complete value with nothing after it.
+    """
+    whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.IntegerType())])
+    text = F.concat(F.lit('{"body":'), value.cast("string"), F.lit(',"end":1}'))
+    return F.from_json(text, whole, JSON_READ_OPTIONS)
 
 
 def decode_messages(
@@ -60,10 +68,10 @@ def decode_messages(
     (the struct is built by a single ``from_json`` and then flattened).
     """
     keep = [c for c in keep if c in messages.columns]
-    parsed = messages.select(
-        F.inline(F.array(parse_reading(F.col(value_col), schema))), *keep
-    )
-    return parsed
+    parsed = messages.select(F.inline(F.array(parse_body(F.col(value_col), schema))), *keep)
+    complete = F.col("end") == 1
+    fields = [F.when(complete, F.col("body")[name]).alias(name) for name in schema.names]
+    return parsed.select(*fields, *keep)
 
 
 def valid_readings(
@@ -81,19 +89,21 @@ def valid_readings(
     )
 
 
-def rejection_reason(value: Column, event_id: Column) -> Column:
+def rejection_reason(value: Column, parsed: Column) -> Column:
     """Why a message cannot become a reading; null when it can.
 
-    ``event_id`` is the id parsed by ``parse_reading`` from the same body, so
-    the accepted and rejected rows split the input exactly. 'null_value' for
-    a null body, 'not_object' when the text is not a JSON object (plain text,
-    truncated JSON, arrays, scalars, empty text) and 'missing_event_id' for
-    an object without a non-null ``event_id``.
+    ``parsed`` is the result of ``parse_body`` for the same value, so the
+    accepted and rejected rows split the input exactly. 'null_value' for a null
+    body, 'not_object' when the text is not one complete JSON object (plain
+    text, truncated JSON, two objects, arrays, scalars, empty text) and
+    'missing_event_id' for an object without a non-null ``event_id``.
     """
+    complete = F.coalesce(parsed["end"] == 1, F.lit(False))
+    no_object = ~complete | F.json_object_keys(value.cast("string")).isNull()
     return (
         F.when(value.isNull(), F.lit(REASON_NULL_VALUE))
-        .when(event_id.isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys(value.cast("string")).isNull(), F.lit(REASON_NOT_OBJECT))
+        .when(complete & parsed["body"]["event_id"].isNotNull(), F.lit(None).cast("string"))
+        .when(no_object, F.lit(REASON_NOT_OBJECT))
         .otherwise(F.lit(REASON_MISSING_EVENT_ID))
     )
 

@@ -31,28 +31,6 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer tasks than half the cluster's cores.
-
-    A table stored as one large row group is read by a single task, and the
-    JSON decoding behind it then runs on one core. Only then are the rows
-    dealt round-robin over the cores, at most 16 partitions per original
-    split so that a small input on a large cluster is not cut into
-    thousands of tiny tasks. A large table already has far more splits than
-    cores and is left as it is, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan as is
-    if splits * 2 < cores:
-        return df.repartition(min(cores, splits * 16))
-    return df
-
-
 def read_dimension(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -66,7 +44,7 @@ def write_dimension(df: DataFrame, path: str) -> int:
 
     The whole snapshot is overwritten; readers that start afterwards see only
     the new rows. A query that already listed the old files must be
-    restarted (see ``streaming.jobs.refresh_fleet_snapshot``), so callers
+    restarted (see ``streaming.refresh.EnrichmentStream``), so callers
     that refresh under a running stream write to a new path instead.
     The row count is read back from the written files, not by re-running
     the input plan.

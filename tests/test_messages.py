@@ -88,6 +88,15 @@ def test_rejected_and_accepted_split_the_input(spark):
     assert reasons[5] == reasons[6] == reasons[9] == "missing_event_id"
 
 
+@pytest.mark.parametrize(
+    "body", ['{"event_id":"a"} x', '{"event_id":"a"}{"event_id":"b"}', "{'event_id':'a'}", '{"event_id":"a"']
+)
+def test_only_one_complete_object_is_a_message(spark, body):
+    df = messages(spark, [body])
+    assert valid_readings(df).isEmpty()
+    assert [r.reason for r in invalid_messages(df).collect()] == ["not_object"]
+
+
 def test_encode_then_decode_returns_the_row_cut_to_milliseconds(spark):
     rows = [
         ("e1", dt.datetime(2024, 1, 1, 0, 0, 0, 123999), 1000001, 50, 1000, 2, 100000001,

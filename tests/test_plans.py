@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.enrich import enrich, join_misses
 from fleetpulse.plans import core, lateness, reports
 from fleetpulse.plans.inputs import TelemetryTables
 
@@ -27,42 +27,36 @@ def test_flagship_scan_reads_only_the_body(spark, data_dir, capsys):
     assert text.count("from_json") == 1
 
 
-def test_fleet_broadcast_follows_the_row_bound(spark, data_dir, capsys):
-    t = TelemetryTables(spark, f"{data_dir}/sf0.001")
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+@pytest.fixture()
+def no_broadcast(spark):
+    """As with a fleet above the broadcast threshold."""
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        small = plan_text(enrich(t.readings(), t.cars(), t.models(), t.colors()), capsys)
-        large = plan_text(
-            enrich(t.readings(), t.cars(), t.models(), t.colors(), broadcast_max_rows=10), capsys
-        )
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    # Under the bound the fleet is broadcast to the readings; above it the two
-    # are shuffle-joined on salted keys.
-    assert "BroadcastHashJoin" in small and "_salt" not in small
-    assert "SortMergeJoin" in large and "_salt" in large
-
-
-def test_salted_join_equals_the_broadcast_join(spark, data_dir):
-    t = TelemetryTables(spark, f"{data_dir}/odd")
-    plain = enrich(t.readings(), t.cars(), t.models(), t.colors())
-    salted = enrich(t.readings(), t.cars(), t.models(), t.colors(), broadcast_max_rows=0)
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
 
-def test_salted_left_join_keeps_every_row_once(spark):
-    from fleetpulse.session import salted_join
 
-    # Made-up rows: one hot key, a key missing on the small side, a null key.
-    big = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 0), (None, 1)], "k int, v int")
-    small = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c")], "k int, name string")
-    got = salted_join(big, small, "k", "left", salts=4)
-    assert got.count() == 200 * 2 + 2
-    assert got.exceptAll(big.join(small, "k", "left")).count() == 0
+@pytest.mark.parametrize("stage", [enrich, join_misses])
+def test_a_large_fleet_is_shuffled_with_the_same_rows(spark, data_dir, capsys, no_broadcast, stage):
+    t = TelemetryTables(spark, f"{data_dir}/odd")
+    shuffled = stage(t.readings(), t.cars(), t.models(), t.colors())
+    assert "SortMergeJoin" in plan_text(shuffled, capsys)
+    rows = spark.createDataFrame(shuffled.collect(), shuffled.schema)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    small = stage(t.readings(), t.cars(), t.models(), t.colors())
+    assert "BroadcastHashJoin" in plan_text(small, capsys)
+    assert small.count() > 0
+    assert rows.exceptAll(small).count() == 0 and small.exceptAll(rows).count() == 0
+
+
+def test_audit_counts_an_alert_that_meets_no_rule(spark):
+    """Both rows are made up for the test: a true alert and a planted false one."""
+    alerts = spark.createDataFrame(
+        [(130, 2000, 4, 4, " Black"), (60, 2000, 2, 2, "Grey")],
+        "speed int, rpm int, gear int, expected_gear int, color_name string",
+    )
+    row = core.audit_alerts(alerts).first()
+    assert (row.alert_rows, row.alerts_meeting_no_rule, row.num_of_black, row.num_of_silver) == (2, 1, 1, 1)
 
 
 def test_pane_aggregation_precedes_the_window_fanout(spark, data_dir, capsys):
@@ -72,24 +66,3 @@ def test_pane_aggregation_precedes_the_window_fanout(spark, data_dir, capsys):
     # The alert rows are aggregated to panes before any window expansion.
     assert text.rindex("Expand") < text.rindex("HashAggregate")
     assert first_agg >= 0
-
-
-def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark, data_dir):
-    from fleetpulse.sources.tables import spread_narrow_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.read.parquet(f"{data_dir}/sf0.001/sensor_messages.parquet")
-    assert narrow.rdd.getNumPartitions() * 2 < cores
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == min(cores, narrow.rdd.getNumPartitions() * 16)
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_narrow_scan(wide) is wide
-
-
-def test_join_misses_are_the_same_with_salted_joins(spark, data_dir):
-    from fleetpulse.operators.enrich import join_misses
-
-    t = TelemetryTables(spark, f"{data_dir}/odd")
-    plain = join_misses(t.readings(), t.cars(), t.models(), t.colors())
-    salted = join_misses(t.readings(), t.cars(), t.models(), t.colors(), broadcast_max_rows=0)
-    assert plain.count() > 0
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
