@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 
 #: Registers of a sketch as a power of two; its standard error is 1.04 / 64.
 SKETCH_BITS = 12

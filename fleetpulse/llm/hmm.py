@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 from fleetpulse.llm.text import signed, word_bounds, word_hashes
 
 OWN_SYMBOLS = 2048

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 from fleetpulse.llm.text import word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)

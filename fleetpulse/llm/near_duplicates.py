@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 from fleetpulse.llm.text import signed, window_hashes, word_hashes
 
 SKETCH = 48

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 
 #: Common given names by script and gender; a name is replaced by another of its own list.
 GIVEN_NAMES = {

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.session import stored
 
 BLOCK = 256
 #: Queries sent to the tasks at once; more are searched in several passes.
