@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.colors import color_family as color_family_of
 from fleetpulse.functions.colors import is_silver, normalize_color, normalize_name
 from fleetpulse.plans.inputs import TelemetryTables
-from fleetpulse.session import work_dir
-from fleetpulse.sources.tables import read_dimension, write_dimension
-
-log = logging.getLogger(__name__)
+from fleetpulse.session import checkpoint_root
 
 PREVIEW_ROWS = 20
 
@@ -23,33 +20,50 @@ def preview(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def dimension_root(spark: SparkSession) -> str:
+    """Where dimensions are published: one folder beside the sessions' checkpoint folders."""
+    return f"{checkpoint_root(spark).rpartition('/')[0]}/fleetpulse-dimensions"
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot of the dimension at ``path``."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 def publish(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Replace the snapshot at ``path``, report rows written, log a preview,
-    and return the published snapshot as readers will see it."""
-    written = write_dimension(df, path)
-    snapshot = read_dimension(df.sparkSession, path)
-    log.info("published %d rows to %s", written, path)
+    """Publish ``df`` as the latest snapshot at ``path`` and return it as readers will see it.
+
+    A snapshot is a new version beside the earlier ones, which a running query
+    may still read; ``published`` shows the latest only. Prints the rows
+    written and the first of them.
+    """
+    version = f"{path}/version={time.time_ns()}"
+    df.write.parquet(version)
+    snapshot = df.sparkSession.read.schema(df.schema).parquet(version)
+    print(f"published {snapshot.count()} rows to {path}")
     for row in preview(snapshot, key).collect():
-        log.info("preview %s", row.asDict())
+        print(row.asDict())
     return snapshot
 
 
 def publish_model_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the model catalogue as stored (nothing trimmed or filtered)."""
     models = TelemetryTables(spark, folder).models()
-    return publish(models, f"{work_dir(spark, 'dimensions')}/car_models", "model_id")
+    return publish(models, f"{dimension_root(spark)}/car_models", "model_id")
 
 
 def publish_color_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the color catalogue as stored (nothing trimmed or filtered)."""
     colors = TelemetryTables(spark, folder).colors()
-    return publish(colors, f"{work_dir(spark, 'dimensions')}/car_colors", "color_id")
+    return publish(colors, f"{dimension_root(spark)}/car_colors", "color_id")
 
 
 def publish_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cars table as stored: repeats, nulls and unknown ids stay."""
     cars = TelemetryTables(spark, folder).cars()
-    return publish(cars, f"{work_dir(spark, 'dimensions')}/cars", "car_id")
+    return publish(cars, f"{dimension_root(spark)}/cars", "car_id")
 
 
 def fleet_preview(spark: SparkSession, folder: str) -> DataFrame:

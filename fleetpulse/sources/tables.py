@@ -37,17 +37,3 @@ def read_dimension(
     """Read a published dimension snapshot, whole or only some columns."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
-
-
-def write_dimension(df: DataFrame, path: str) -> int:
-    """Replace the snapshot at ``path`` with ``df`` and return the rows written.
-
-    The whole snapshot is overwritten; readers that start afterwards see only
-    the new rows. A query that already listed the old files must be
-    restarted (see ``streaming.refresh.EnrichmentStream``), so callers
-    that refresh under a running stream write to a new path instead.
-    The row count is read back from the written files, not by re-running
-    the input plan.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()

@@ -2,29 +2,31 @@
 
 A streaming query fixes the file list of its static sides when it starts,
 and overwriting those files in place makes running tasks fail. A refresh
-therefore writes the new snapshot to a new versioned path, stops the query
-once it has processed what is available, and restarts it on the same
-checkpoint with the new snapshot: offsets resume, and later readings are
-enriched with the new fleet.
+therefore writes the new snapshot to a new versioned path, stops the query,
+and restarts it on the same checkpoint with the new snapshot: offsets resume,
+and the readings that are left are enriched with the new fleet.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.model import DEFAULT_RULES, AlertRules
-from fleetpulse.sources.tables import write_dimension
 from fleetpulse.streaming.jobs import Dimensions, enrich_job
 from fleetpulse.streaming.topics import Topic, run_to_end
 
 
-def publish_snapshot(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as snapshot ``version`` under ``root``; return its path."""
-    path = f"{root.rstrip('/')}/v{version:06d}"
-    write_dimension(df, path)
+def publish_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root``; return its path.
+
+    Versions are named for the time, so those of an earlier process stay.
+    """
+    path = f"{root.rstrip('/')}/version={time.time_ns()}"
+    df.write.parquet(path)
     return path
 
 
@@ -39,7 +41,6 @@ class EnrichmentStream:
     dims: Dimensions
     rules: AlertRules = DEFAULT_RULES
     cars_root: str | None = None
-    version: int = 0
     query: StreamingQuery | None = field(default=None, repr=False)
 
     def start(self, available_now: bool = True) -> StreamingQuery:
@@ -54,7 +55,6 @@ class EnrichmentStream:
 
     def stop(self) -> None:
         if self.query is not None and self.query.isActive:
-            self.query.processAllAvailable()
             self.query.stop()
 
     def refresh_cars(self, cars: DataFrame) -> str:
@@ -62,7 +62,6 @@ class EnrichmentStream:
         if self.cars_root is None:
             raise ValueError("cars_root is needed to publish new snapshots")
         self.stop()
-        self.version += 1
-        path = publish_snapshot(cars, self.cars_root, self.version)
+        path = publish_snapshot(cars, self.cars_root)
         self.dims = replace(self.dims, cars=self.spark.read.parquet(path))
         return path

@@ -1,21 +1,31 @@
-"""Dimension snapshots: overwrite semantics, previews and key checks."""
+"""Dimension snapshots: the latest snapshot counts, previews and key checks."""
 
-from fleetpulse.plans.fleet import preview, publish
-from fleetpulse.sources.tables import read_dimension
+from fleetpulse.plans.fleet import dimension_root, preview, publish, publish_color_catalogue, published
 
 
-def test_publish_replaces_the_whole_snapshot(spark, scratch):
+def test_readers_see_only_the_latest_snapshot(spark, scratch, capsys):
     path = f"{scratch}/cars"
     # Made-up fleet rows, with a repeated row and nulls.
     first = spark.createDataFrame(
         [(1000003, 1, 11, 1), (1000001, None, 12, None), (1000001, None, 12, None)],
         "car_id bigint, driver_id bigint, model_id bigint, color_id bigint",
     )
-    published = publish(first, path, "car_id")
-    assert published.count() == 3
+    assert publish(first, path, "car_id").count() == 3
+    said = capsys.readouterr().out
+    assert "published 3 rows" in said and said.index("1000001") < said.index("1000003")
     second = spark.createDataFrame([(1000002, 2, 13, 2)], first.schema)
     publish(second, path, "car_id")
-    assert [r.car_id for r in read_dimension(spark, path).collect()] == [1000002]
+    assert [tuple(r) for r in published(spark, path).collect()] == [(1000002, 2, 13, 2)]
+
+
+def test_a_job_publishes_to_one_place(spark, data_dir, scratch):
+    publish_color_catalogue(spark, f"{data_dir}/sf0.001")
+    spark.createDataFrame([(7, "Plum")], "color_id bigint, color_name string").write.parquet(
+        f"{scratch}/car_colors.parquet"
+    )
+    publish_color_catalogue(spark, scratch)
+    rows = published(spark, f"{dimension_root(spark)}/car_colors").collect()
+    assert [tuple(r) for r in rows] == [(7, "Plum")]
 
 
 def test_preview_is_the_first_rows_by_key(spark):

@@ -200,7 +200,7 @@ def test_refreshed_fleet_applies_to_later_readings_only(spark, data_dir, scratch
     cars_root = f"{scratch}/cars"
     stream = EnrichmentStream(
         spark, landing, out, f"{scratch}/ckpt",
-        Dimensions(spark.read.parquet(publish_snapshot(dims.cars, cars_root, 0)), dims.models, dims.colors),
+        Dimensions(spark.read.parquet(publish_snapshot(dims.cars, cars_root)), dims.models, dims.colors),
         cars_root=cars_root,
     )
     first.write.parquet(landing.path)
