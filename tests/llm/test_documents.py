@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import boilerplate, decontaminate, hmm, language, mixing, near_duplicates, passages
 
@@ -133,7 +134,7 @@ def test_benchmark_items_are_found_whole_or_nearly(spark):
     # One word further up as many shingles are shared: the first such window counts.
     assert found == {0: [(1, 50, 30)], 1: [(1, 9, 30)], 2: [], 3: [], 4: [], 5: [], 6: [(2, 0, 18)]}
     empty = benchmark.limit(0)
-    assert docs.where(decontaminate.benchmark_matches(docs, empty)[0].isNotNull()).isEmpty()
+    assert docs.where(F.size(decontaminate.benchmark_matches(docs, empty)) > 0).isEmpty()
 
 
 def test_language_of_held_out_texts(spark):
