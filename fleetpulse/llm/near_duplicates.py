@@ -78,47 +78,96 @@ def _share(percent: Column | int, of: Column) -> Column:
 
 
 def _rarest(values: DataFrame) -> DataFrame:
-    """Inverted lists (value, id, alone) that any two similar sets meet in.
+    """Inverted lists that any two similar sets meet in.
 
-    ``values`` has a row (id, value, total, needed) per element of a set of
+    ``values`` has a row (id, value, total, needed, ...) per element of a set of
     ``total``. Two sets with ``needed`` elements in common also have one in
     common among the rarest ``total - needed + 1`` of each, in one order for
     all. Elements of a single set come first and need no list, so a text that shares a long
     passage with thousands, and not most of its words, is in no long list.
+    Adds ``alone``, the number of such elements, and ``left``, how many that other
+    sets hold too come from this one on: two sets that meet here first have no more in common.
     """
+    own = [name for name in values.columns if name != "value"]
     counts = values.groupBy("value").agg(F.count("*").alias("found")).where("found > 1")
-    shared = values.join(counts, "value").groupBy("id", "total", "needed")
+    shared = values.join(counts, "value").groupBy(*own)
     lists = shared.agg(F.sort_array(F.collect_list(F.struct("found", "value"))).alias("held"))
-    spare = (F.size("held") - F.col("needed") + 1).cast("int")
-    rare = F.slice("held.value", F.lit(1), spare)
-    alone = F.col("total") - F.size("held")
-    return lists.where(spare > 0).select("id", alone.alias("alone"), F.explode(rare).alias("value"))
+    held = F.size("held")
+    spare = (held - F.col("needed") + 1).cast("int")
+    rare = F.posexplode(F.slice("held.value", F.lit(1), spare)).alias("at", "value")
+    lists = lists.where(spare > 0).select(*own, held.alias("held"), rare)
+    return lists.select(*own, "value", (F.col("total") - F.col("held")).alias("alone"), F.expr("held - at as left"))
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are at least ``threshold`` percent alike."""
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    for side in ("a", "b"):
+        own = table.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}"))
+        pairs = pairs.join(own, side)
+    return pairs
 
-    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            own = table.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}"))
-            pairs = pairs.join(own, side)
-        return pairs
 
+def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Full sets (of_a, of_b) and similarity in percent of ``pairs`` (a, b) whose sketches are alike."""
     union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect(union, "of_a"), F.col("of_b")))
-    likely = both(pairs, sketches, "sketch").where(common * 100 >= F.size(union) * LEAST_ESTIMATE)
+    likely = _with_both(pairs, sketches, "sketch").where(common * 100 >= F.size(union) * LEAST_ESTIMATE)
     common = F.size(F.array_intersect("of_a", "of_b"))
     whole = F.size("of_a") + F.size("of_b") - common
-    return both(likely.select("a", "b"), sets, "shingles").where(common * 100 >= whole * threshold).select("a", "b")
+    # Rounded down, which no whole threshold notices.
+    return _with_both(likely.select("a", "b"), sets, "shingles").withColumn("percent", F.floor(common * 100 / whole))
+
+
+def _around_hubs(members: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Links, and pairs to compare, between sets that are near one hub.
+
+    ``members`` has (a, hub, n, apart, linked); ``apart`` holds the elements that only one of a
+    set of ``n`` and its hub has. Two sets differ by what is apart in one of them
+    alone. With ``excess = (100 + threshold) * size(apart) - (100 - threshold) * n``, they are
+    similar exactly if their excesses add up to no more than
+    ``2 * (100 + threshold)`` for each element apart in both. So if the sum is not
+    positive, they are linked, and both are linked to the set of least excess
+    too; else they share rare elements of ``apart``, whose lists stay short
+    where nearly all members share the text itself.
+    """
+    more, less = 100 + threshold, 100 - threshold
+    excess = more * F.size("apart") - less * F.col("n")
+    members = members.withColumn("excess", excess.cast("long"))
+    least = members.groupBy("hub").agg(F.min(F.struct("excess", "a")).alias("least"), F.every("linked").alias("whole"))
+    members = members.join(least.where("not whole"), "hub")
+    members = members.withColumn("settled", F.expr("excess + least.excess <= 0"))
+    links = members.where("settled and a <> least.a").select("a", F.col("least.a").alias("b"))
+
+    needed = F.expr("if(settled, excess - least.excess + 1, excess + least.excess)")
+    values = members.select(
+        F.col("a").alias("id"),
+        "hub",
+        "excess",
+        "settled",
+        F.size("apart").alias("total"),
+        F.ceil(needed / (2 * more)).alias("needed"),
+        F.explode("apart").alias("value"),
+    )
+    lists = stored(_rarest(values.withColumn("value", F.xxhash64("hub", "value"))), "hub-lists")
+    a, b = lists.where("not settled").alias("x"), lists.alias("y")
+    once = F.expr("y.settled or x.id < y.id")
+    enough = F.least("x.left", "y.left") * 2 * more >= F.col("x.excess") + F.col("y.excess")
+    pairs = a.join(b, (F.col("x.value") == F.col("y.value")) & once & enough)
+    return links, pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def _crossing(lists: DataFrame) -> DataFrame:
-    """For each inverted list that holds several components, the most frequent of them."""
-    members = lists.groupBy("value", "component").agg(F.count("*").alias("n"))
-    found = members.groupBy("value").agg(
-        F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("main")
+    """The lists with several components and several hubs, and the most frequent of these labels."""
+    labels = F.array(
+        F.struct(F.lit(False).alias("is_hub"), F.col("component").alias("label")),
+        F.struct(F.lit(True).alias("is_hub"), F.col("hub").alias("label")),
+    )
+    labels = lists.select("value", F.explode(labels).alias("main")).groupBy("value", "main").agg(F.count("*").alias("n"))
+    found = labels.groupBy("value").agg(
+        F.count_if("main.is_hub").alias("hubs"),
+        F.count("*").alias("labels"),
+        F.max_by("main", F.struct("n", "main")).alias("main"),
     )
-    return found.where("components > 1").select("value", "main")
+    return found.where("hubs > 1 and labels - hubs > 1").select("value", "main")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -133,10 +182,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     Documents with equal sets are one class, however many there are. In the
     lists of sketch values each class is first compared with one hub, the
     member with the fewest values of its own, which joins most of a large
-    group of near copies without forming its pairs. What then still meets a
-    member of another component is compared by its full sets: their rarest
+    group of near copies without forming its pairs. Classes near the same hub
+    are then told apart by how they differ from it. What still meets a
+    member of another component and another hub is compared by its full sets: their rarest
     shingles are listed, and in each list only members outside its main
-    component are paired with the others.
+    component or hub are paired with the others.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = stored(_sketches(texts, size), "sketches")
@@ -160,11 +210,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     hubs = lists.groupBy("value").agg(F.min_by("id", F.struct("alone", "id")).alias("hub"))
     pairs = lists.join(hubs, "value").groupBy("id").agg(F.mode("hub", True).alias("b"))
     pairs = pairs.select(F.col("id").alias("a"), "b").where("a <> b")
-    first = stored(_verified(pairs, classes, sets, threshold), "hub-links")
+    near = _compared(pairs, classes, sets).where(F.col("percent") >= LEAST_ESTIMATE)
+    apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    alike = F.col("percent") >= threshold
+    members = stored(
+        near.select("a", F.col("b").alias("hub"), F.size("of_a").alias("n"), apart.alias("apart"), alike.alias("linked")),
+        "hub-members",
+    )
+    links, around = _around_hubs(members, threshold)
+    first = stored(members.where("linked").select("a", F.col("hub").alias("b")).union(links), "hub-links")
     groups = connected_components(first)
+    near = members.select(F.col("a").alias("id"), "hub")
 
     def grouped(table: DataFrame) -> DataFrame:
-        return table.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        table = table.join(groups, "id", "left").join(near, "id", "left")
+        return table.withColumns({name: F.coalesce(name, "id") for name in ("component", "hub")})
 
     lists = grouped(lists)
     open_ids = lists.join(_crossing(lists), "value").select("id").distinct()
@@ -174,12 +234,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     )
     rest = stored(grouped(_rarest(values)), "shingle-lists")
     mixed = rest.join(_crossing(rest), "value")
-    apart = mixed.where("component <> main").select("value", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = mixed.select("value", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    pairs = apart.join(others, "value").where("of_a <> of_b")
+    outside = mixed.where("if(main.is_hub, hub, component) <> main.label")
+    common = F.least("x.left", "y.left")
+    enough = common * 100 >= (F.col("x.total") + F.col("y.total") - common) * threshold
+    differ = F.expr("x.value = y.value and x.component <> y.component and x.hub <> y.hub")
+    pairs = outside.alias("x").join(mixed.alias("y"), differ & enough)
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).union(around)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = first.union(_verified(pairs, classes, sets, threshold))
-    groups = connected_components(links)
+    found = _compared(pairs, classes, sets).where(F.col("percent") >= threshold)
+    groups = connected_components(first.union(found.select("a", "b")))
 
     labels = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     found = sketches.join(labels, "digest", "left")

@@ -54,22 +54,41 @@ def split(text):
     return (text or "").encode().split()
 
 
-def test_near_duplicates_match_all_pairs(spark, corpus):
-    rows = near_duplicates.near_duplicates(table(spark, corpus), size=4).collect()
+def grouped_by_all_pairs(texts, size):
+    """(set size, smallest id reachable) of each text, from a comparison of all pairs."""
     sets = []
-    for text in corpus:
+    for text in texts:
         own = [w.lower() for w in split(text)]
-        size = min(4, len(own)) or 1
-        sets.append({tuple(own[i : i + size]) for i in range(len(own) - size + 1)})
+        n = min(size, len(own)) or 1
+        sets.append({tuple(own[i : i + n]) for i in range(len(own) - n + 1)})
     component = list(range(len(sets)))
+    pairs = itertools.combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a, b in itertools.combinations(range(len(sets)), 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                component[a] = component[b] = min(component[a], component[b])
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
-        i: (len(s), component[i]) for i, s in enumerate(sets)
-    }
-    assert component[2] == 0
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(s), component[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_match_all_pairs(spark, corpus):
+    rows = near_duplicates.near_duplicates(table(spark, corpus), size=4).collect()
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in rows}
+    assert found == grouped_by_all_pairs(corpus, 4)
+    assert found[2][1] == 0
+
+
+def test_copies_around_the_threshold_match_all_pairs(spark):
+    """Many copies of one text, each changed in places of its own or in common ones."""
+    pick, base, texts = random.Random(5), words(1, 150), []
+    for i in range(90):
+        text = list(base)
+        for at in pick.sample(range(150), pick.randint(1, 7)):
+            text[at] = f"new{at if i % 3 else i}"
+        texts.append(" ".join(text))
+    rows = near_duplicates.near_duplicates(table(spark, texts), size=4).collect()
+    expected = grouped_by_all_pairs(texts, 4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+    assert 2 < len({component for _, component in expected.values()}) < 80
 
 
 def test_a_chain_of_near_duplicates_is_one_group(spark):
