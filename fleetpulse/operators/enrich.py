@@ -77,6 +77,30 @@ def enrich(
     )
 
 
+def enrich_from_snapshots(
+    readings: DataFrame,
+    before: tuple[str, DataFrame],
+    after: tuple[str, DataFrame],
+    since: str,
+    models: DataFrame,
+    colors: DataFrame,
+    rules: AlertRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Like ``enrich``, with the fleet snapshot in force when a reading was taken.
+
+    ``before`` and ``after`` are (name, cars); the second is in force from
+    ``since`` on (ISO 8601 with zone). A reading without an event time counts by its broker
+    time. Both snapshots make one dimension, so the readings are still joined once.
+    """
+    fleets = [fleet_dimension(cars, models, colors).withColumn("fleet_snapshot", F.lit(name)) for name, cars in (before, after)]
+    taken = F.coalesce("event_time", "broker_time")
+    in_force = F.when(taken < F.lit(since).cast("timestamp"), before[0]).otherwise(after[0])
+    readings = readings.withColumn("fleet_snapshot", in_force)
+    joined = join_dimension(readings, fleets[0].union(fleets[1]), ["car_id", "fleet_snapshot"])
+    gear = expected_gear("speed", rules.kmh_per_gear).alias("expected_gear")
+    return joined.select(*ENRICHED_COLUMNS[:-1], gear, "fleet_snapshot")
+
+
 def join_misses(
     readings: DataFrame,
     cars: DataFrame,

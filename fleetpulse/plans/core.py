@@ -18,7 +18,7 @@ from fleetpulse.model import (
 )
 from fleetpulse.operators.dedup import first_per_event
 from fleetpulse.operators.detect import detect_alerts as detect
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.enrich import enrich, enrich_from_snapshots
 from fleetpulse.operators.windows import alert_metrics, top_windows
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.session import work_dir
@@ -33,6 +33,8 @@ from fleetpulse.sources.messages import (
 CUSTOM_RULES = AlertRules(max_speed=100, max_rpm=5500, kmh_per_gear=25.0)
 CUSTOM_WINDOW = WindowSpec(length="60 minutes", slide="5 minutes")
 TUMBLING_WINDOW = WindowSpec(length="15 minutes", slide="15 minutes")
+# From when on the refreshed fleet snapshot is in force.
+REFRESHED_FROM = "2026-03-04T00:00:00Z"
 
 
 def decode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +72,13 @@ def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
     return TelemetryTables(spark, folder).enriched()
 
 
+def enrich_with_fleet_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings enriched from the fleet snapshot in force when they were taken."""
+    t = TelemetryTables(spark, folder)
+    before, after = (("cars", t.cars()), ("cars_refreshed", t.cars("cars_refreshed")))
+    return enrich_from_snapshots(t.readings(), before, after, REFRESHED_FROM, t.models(), t.colors())
+
+
 def encode_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched readings as keyed JSON messages for the enriched stream."""
     return encode_messages(TelemetryTables(spark, folder).enriched(), key="car_id")
@@ -170,6 +179,7 @@ JOBS = (
     "decode_sensor_messages",
     "quarantine_invalid_messages",
     "enrich_readings",
+    "enrich_with_fleet_history",
     "encode_enriched_messages",
     "detect_alerts",
     "expected_gear",

@@ -11,8 +11,12 @@ from fleetpulse.functions.colors import color_family as color_family_of
 from fleetpulse.functions.colors import is_silver, normalize_color, normalize_name
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.session import checkpoint_root
+from fleetpulse.sources import synthetic
 
 PREVIEW_ROWS = 20
+# Size and seed of the fleet made when no other is asked for.
+GENERATED_CARS = 20
+FLEET_SEED = 1
 
 
 def preview(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -66,6 +70,36 @@ def publish_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return publish(cars, f"{dimension_root(spark)}/cars", "car_id")
 
 
+def generate_fleet(
+    spark: SparkSession, folder: str, cars: int = GENERATED_CARS, seed: int = FLEET_SEED
+) -> DataFrame:
+    """Publish a synthetic fleet whose models and colors the catalogues in ``folder`` hold."""
+    t = TelemetryTables(spark, folder)
+    # The catalogues are small by nature: what a maker sells, not what is on the road.
+    models = sorted(row[0] for row in t.models().select("model_id").distinct().collect())
+    colors = sorted(row[0] for row in t.colors().select("color_id").distinct().collect())
+    fleet = synthetic.generate_fleet(spark, cars, seed, models, colors)
+    return publish(fleet, f"{dimension_root(spark)}/cars", "car_id")
+
+
+def fleet_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Cars that the refreshed fleet snapshot adds, removes or changes."""
+    t = TelemetryTables(spark, folder)
+    values = ("driver_id", "model_id", "color_id")
+
+    def side(snapshot: str, prefix: str) -> DataFrame:
+        cars = distinct_cars(t.cars(snapshot))
+        return cars.select("car_id", F.struct(*[F.col(c).alias(prefix + c) for c in values]).alias(prefix))
+
+    both = side("cars", "old_").join(side("cars_refreshed", "new_"), "car_id", "full")
+    same = F.lit(True)
+    for c in values:
+        same &= F.col(f"old_.old_{c}").eqNullSafe(F.col(f"new_.new_{c}"))
+    change = F.when(F.col("old_").isNull(), "added").when(F.col("new_").isNull(), "removed").when(~same, "changed")
+    pairs = [f"{p}.{p}{c}" for c in values for p in ("old_", "new_")]
+    return both.select("car_id", change.alias("change"), *pairs).where("change is not null")
+
+
 def fleet_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 fleet rows by ascending car id."""
     return preview(TelemetryTables(spark, folder).cars(), "car_id")
@@ -193,6 +227,8 @@ JOBS = (
     "publish_model_catalogue",
     "publish_color_catalogue",
     "publish_fleet_snapshot",
+    "generate_fleet",
+    "fleet_snapshot_diff",
     "fleet_preview",
     "dimension_row_counts",
     "color_family",

@@ -27,8 +27,8 @@ class TelemetryTables:
         """The raw topic."""
         return self.table("sensor_messages", *columns)
 
-    def cars(self) -> DataFrame:
-        return self.table("cars", "car_id", "driver_id", "model_id", "color_id")
+    def cars(self, snapshot: str = "cars") -> DataFrame:
+        return self.table(snapshot, "car_id", "driver_id", "model_id", "color_id")
 
     def models(self) -> DataFrame:
         return self.table("car_models", "model_id", "car_brand", "car_model")

@@ -59,7 +59,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_dimension(big: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_dimension(big: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join a data-sized table to a dimension on ``key``.
 
     The dimension is stored first. The planner so knows its bytes and

@@ -83,7 +83,7 @@ def duckdb_tables(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("car_models", "car_colors", "cars", "sensor_messages"):
+    for name in ("car_models", "car_colors", "cars", "cars_refreshed", "sensor_messages"):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')"
         )

@@ -1,6 +1,15 @@
 """Dimension snapshots: the latest snapshot counts, previews and key checks."""
 
-from fleetpulse.plans.fleet import dimension_root, preview, publish, publish_color_catalogue, published
+from fleetpulse.operators.enrich import fleet_dimension
+from fleetpulse.plans.fleet import (
+    dimension_root,
+    generate_fleet,
+    preview,
+    publish,
+    publish_color_catalogue,
+    published,
+)
+from fleetpulse.plans.inputs import TelemetryTables
 
 
 def test_readers_see_only_the_latest_snapshot(spark, scratch, capsys):
@@ -28,6 +37,16 @@ def test_a_job_publishes_to_one_place(spark, data_dir, scratch):
     assert [tuple(r) for r in rows] == [(7, "Plum")]
 
 
+def test_a_generated_fleet_finds_its_models_and_colors(spark, data_dir, capsys):
+    folder = f"{data_dir}/sf0.001"
+    fleet = generate_fleet(spark, folder)
+    assert "published 20 rows" in capsys.readouterr().out
+    assert fleet.select("car_id").distinct().count() == fleet.select("driver_id").distinct().count() == 20
+    t = TelemetryTables(spark, folder)
+    assert fleet_dimension(fleet, t.models(), t.colors()).count() == 20
+    assert fleet.exceptAll(generate_fleet(spark, folder)).isEmpty()
+
+
 def test_preview_is_the_first_rows_by_key(spark):
     df = spark.createDataFrame([(i,) for i in range(50, 0, -1)], "k int")
     assert [r.k for r in preview(df, "k", 5).collect()] == [1, 2, 3, 4, 5]
