@@ -113,8 +113,12 @@ def find_items(index: BenchmarkIndex, shingles: np.ndarray, threshold: float) ->
     longest = int(lengths.max())
     near = np.unique(np.clip(hits[:, None] + np.arange(-longest, longest + 1), 0, len(shingles) - 1))
     total = np.vstack([np.zeros(64), np.cumsum(_signs(shingles[near], index.weight(shingles[near])), axis=0)])
+    # For items longer than the text, the whole text is the only window.
+    whole = len(shingles) + SHINGLE - 1
+    lengths = np.minimum(lengths, whole + 1)
     for words in np.unique(lengths):
-        size = words - SHINGLE + 1
+        longer = words > whole
+        size = min(words - SHINGLE + 1, len(shingles))
         starts = np.unique(of_hit[lengths == words][:, None] - np.arange(size))
         starts = starts[(starts >= 0) & (starts + size <= len(shingles))]
         if not len(starts):
@@ -129,15 +133,15 @@ def find_items(index: BenchmarkIndex, shingles: np.ndarray, threshold: float) ->
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             pairs.append(np.stack([window, items[np.repeat(offsets[value], count) + step]]))
         window, item = np.hstack(pairs)
-        same = index.words[item] == words
-        window, item = np.unique(np.stack([window[same], item[same]]), axis=1)
+        fits = index.words[item] > whole if longer else index.words[item] == words
+        window, item = np.unique(np.stack([window[fits], item[fits]]), axis=1)
         close = np.bitwise_count(prints[window] ^ index.prints[item]) <= RADIUS
         for start, number in zip(starts[window[close]], item[close], strict=True):
             own = np.unique(shingles[start : start + size])
             common = index.weight(np.intersect1d(own, index.sets[number], assume_unique=True)).sum()
             both = index.weight(own).sum() + index.weight(index.sets[number]).sum() - common
             if common >= threshold * both and common / both > best.get(number, (0,) * 4)[3]:
-                best[number] = (index.items[number], int(start), int(words), float(common / both))
+                best[number] = (index.items[number], int(start), int(min(words, whole)), float(common / both))
     return sorted(best.values())
 
 
@@ -145,11 +149,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """A column with the items of ``benchmark`` (item_id, text) that a document's text repeats.
 
     Each entry is (item_id, start_word, n_words, similarity) for the first of the most alike
-    windows of the item's own number of words. Shingles are of five words, A-Z
+    windows of the item's own number of words, or the whole text if it is shorter. Shingles are of five words, A-Z
     read as a-z. Windows are fingerprinted, an index finds every item within
     ``RADIUS`` bits, and the weighted similarity of the full shingle sets
     decides. Items that are null, have no id or fewer than five words are not
-    looked for; a null or shorter text has no matches. The benchmark is read in
+    looked for; a null text or one of fewer words has no matches. The benchmark is read in
     parts of ``INDEXED`` items, each indexed and sent to the tasks.
     """
     whole = benchmark.where("item_id is not null and text is not null")

@@ -156,6 +156,16 @@ def test_benchmark_items_are_found_whole_or_nearly(spark):
     assert docs.where(F.size(decontaminate.benchmark_matches(docs, empty)) > 0).isEmpty()
 
 
+def test_texts_shorter_than_the_benchmark_item_are_found(spark):
+    item = words(1, 37)
+    texts = [" ".join(item[:-1]), " ".join(item[2:]), " ".join(item[:20]), " ".join(words(2, 36))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = table(spark, texts)
+    rows = docs.select("doc_id", decontaminate.benchmark_matches(docs, benchmark).alias("found")).collect()
+    found = {r.doc_id: [(m.item_id, m.start_word, m.n_words) for m in r.found] for r in rows}
+    assert found == {0: [(1, 0, 36)], 1: [(1, 0, 35)], 2: [], 3: []}
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xx": "abcde", "yy": "defgh"}
     texts = [" ".join(words(i, 12, kinds["xx" if i % 2 else "yy"])) for i in range(60)]
