@@ -13,19 +13,35 @@ SKETCH_BITS = 12
 NEAR = 0.1
 
 
-def _key(line: Column, min_chars: int) -> Column:
-    """Hash of a line without surrounding white space; null for one that is too short to tell."""
-    text = F.trim(F.translate(line, "\t\r", "  "))
-    return F.when(F.char_length(text) >= min_chars, F.xxhash64(text))
+def _spaced(text: Column) -> Column:
+    """Tabs and carriage returns as spaces; most texts have none and stay as they are."""
+    any_ = F.contains(text, F.lit("\t")) | F.contains(text, F.lit("\r"))
+    return F.when(any_, F.translate(text, "\t\r", "  ")).otherwise(text)
 
 
-def _keys(text: Column, min_chars: int) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: _key(line, min_chars))
+def _key(line: Column, long_chars: int) -> Column:
+    """Hash of a line; the lowest bits hold its length, up to ``long_chars``."""
+    chars = F.least(F.char_length(line), F.lit(long_chars)).cast("long")
+    return F.shiftleft(F.xxhash64(line), long_chars.bit_length()).bitwiseOR(chars)
 
 
-def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 24) -> DataFrame:
-    """(line, first_id): lines on at least ``min_sites`` sites, and the smallest doc_id with each.
+def _keys(text: Column, long_chars: int) -> Column:
+    """Keys of the lines without surrounding white space, except empty ones."""
+    lines = F.filter(F.transform(F.split(_spaced(text), "\n"), F.trim), lambda line: line != "")
+    return F.array_distinct(F.transform(lines, lambda line: _key(line, long_chars)))
 
+
+def _least_sites(key: Column, min_sites: int, long_chars: int) -> Column:
+    """Sites that a line must be on: the shorter it is, the more, as chance repeats short lines."""
+    chars = key.bitwiseAND(F.lit((1 << long_chars.bit_length()) - 1))
+    return F.lit(min_sites * long_chars) / chars
+
+
+def shared_lines(docs: DataFrame, min_sites: int = 10, long_chars: int = 24) -> DataFrame:
+    """(line, first_id): lines that enough sites share, and the smallest doc_id with each.
+
+    Enough are ``min_sites`` for a line of ``long_chars`` characters or more, twice
+    as many for one half as long, and so on.
     ``docs`` has doc_id, text and source, the site; all rows without a source
     are one site. Each task builds a HyperLogLog sketch of the sites of each
     line, and the sketches are merged: what is shuffled for a line does not
@@ -33,34 +49,35 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 24) -> D
     threshold are decided by an exact count.
     """
     site = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    keys = F.array_distinct(F.filter(_keys(F.col("text"), min_chars), lambda x: x.isNotNull()))
+    keys = _keys(F.col("text"), long_chars)
     lines = docs.select("doc_id", site.alias("site"), F.explode(keys).alias("line"))
     spread = lines.groupBy("line").agg(
         F.count("*").alias("n"),
         F.min("doc_id").alias("first_id"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
     )
-    likely = spread.where((F.col("n") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR)))
+    least, sites = _least_sites(F.col("line"), min_sites, long_chars), F.col("sites")
+    likely = spread.where((F.col("n") >= least) & (sites >= least * (1 - NEAR)))
     likely = stored(likely, "shared-lines")
-    sure = likely.where(F.col("sites") > min_sites * (1 + NEAR))
-    unsure = likely.where(F.col("sites") <= min_sites * (1 + NEAR))
+    sure = likely.where(sites > least * (1 + NEAR))
+    unsure = likely.where(sites <= least * (1 + NEAR))
     counted = lines.join(unsure.select("line"), "line", "left_semi").groupBy("line", "site").agg(F.lit(1))
-    counted = counted.groupBy("line").count().where(F.col("count") >= min_sites)
+    counted = counted.groupBy("line").count().where(F.col("count") >= least)
     exact = unsure.join(counted, "line", "left_semi")
     return stored(sure.union(exact).select("line", "first_id"), "boilerplate")
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 24) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 10, long_chars: int = 24) -> DataFrame:
     """``docs`` with each shared line left in one document only, the first by doc_id.
 
     Adds ``_lines``: (total, removed). All other columns and rows stay as they
     are, and so does the text of a document without such lines. A text that
     is removed whole becomes empty; a null text stays null. A line shorter
-    than ``min_chars`` is never removed, as it may well be part of any text.
+    than ``long_chars`` must be on more sites, as it may well be part of any text.
     Rows with the same doc_id, or with none, are one document here.
     """
-    boilerplate = shared_lines(docs.select("doc_id", "text", "source"), min_sites, min_chars)
-    keys = F.array_distinct(F.filter(_keys(F.col("text"), min_chars), lambda x: x.isNotNull()))
+    boilerplate = shared_lines(docs.select("doc_id", "text", "source"), min_sites, long_chars)
+    keys = _keys(F.col("text"), long_chars)
     found = docs.select("doc_id", F.explode(keys).alias("line")).join(boilerplate, "line")
     found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_shared"))
@@ -68,7 +85,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 2
     lines = F.split("text", "\n")
     kept = F.filter(
         lines,
-        lambda line: ~F.coalesce(F.array_contains("_shared", _key(line, min_chars)), F.lit(False)),
+        lambda line: ~F.array_contains("_shared", _key(F.trim(_spaced(line)), long_chars)),
     )
     changed = F.col("_shared").isNotNull()
     marked = marked.withColumn("_kept", F.when(changed, kept))

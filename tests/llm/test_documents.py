@@ -131,6 +131,16 @@ def test_lines_of_many_sites_stay_in_one_document(spark):
     assert {r.doc_id: r.text for r in same} == dict(enumerate(texts))
 
 
+def test_short_lines_of_many_sites_are_removed(spark):
+    """Twelve characters need twice as many sites as twenty-four, four characters six times as many."""
+    texts = [f"Contact us!!\nThe.\n\nown line number {i} of this page" for i in range(8)]
+    docs = table(spark, texts, [f"s{i}" for i in range(8)])
+    rows = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs, min_sites=4).collect()}
+    assert rows == {0: texts[0]} | {i: f"The.\n\nown line number {i} of this page" for i in range(1, 8)}
+    same = boilerplate.remove_shared_lines(docs.where("doc_id > 0"), min_sites=4).collect()
+    assert {r.text for r in same} == set(texts[1:])
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark):
     item, other = words(1, 30), words(2, 18)
     changed = item[:29] + ["else"]
