@@ -45,8 +45,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or nearly so."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = docs.withColumn("_found", benchmark_matches(docs, benchmark))
-    return found.where(F.size("_found") == 0).drop("_found")
+    digest = F.sha2("text", 256).alias("_digest")  # equal texts repeat the same items
+    found = benchmark_matches(docs.select(digest, "text"), benchmark).select("_digest").distinct()
+    return docs.select("*", digest).join(stored(found, "benchmark-texts"), "_digest", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

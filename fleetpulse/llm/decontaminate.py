@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.text import mix, window_hashes, word_hashes
+from fleetpulse.llm.text import mix, signed, window_hashes, word_hashes
+from fleetpulse.session import stored
 
 SHINGLE = 5
 #: Two sets that are 80 % alike differ in 10 of 64 bits on average, and in more than 19 about
@@ -19,30 +22,45 @@ RADIUS = 19
 #: 64 bits in five blocks: of two fingerprints within RADIUS, one block differs in at most three.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 NEAR = RADIUS // len(BLOCKS)
-#: Items in one index, which is sent to every task (about 8 kB an item).
+#: Items in one index, on average; it is sent to every task (about 8 kB an item).
 INDEXED = 5000
+#: Weights of at most so many shingles go with each index (64 MB).
+COMMON = 1 << 22
 _BITS = np.arange(64, dtype=np.uint64)
 MATCH = "array<struct<item_id: long, start_word: int, n_words: int, similarity: double>>"
 
 
+@dataclass
+class ShingleWeights:
+    """A shingle weighs more the fewer items of the whole benchmark have it.
+
+    So a phrase that many items open with does not make a match.
+    """
+
+    common: np.ndarray  # shingles that weigh less than the rarest, ascending
+    weights: np.ndarray
+    rarest: float
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return np.full(len(shingles), self.rarest)
+        at = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+        return np.where(self.common[at] == shingles, self.weights[at], self.rarest)
+
+
 @dataclass
 class BenchmarkIndex:
-    """Items with their word counts, weighted shingles and fingerprints."""
+    """Items with their word counts, shingles and fingerprints."""
 
     items: list[int]
     words: np.ndarray
     sets: list[np.ndarray]
     shingles: np.ndarray  # all shingles, ascending
-    weights: np.ndarray
-    rarest: float  # weight of a shingle that no item has
+    weight: ShingleWeights
     lengths: list[np.ndarray]  # per shingle: word counts of the items that have it
     prints: np.ndarray
     tables: list[tuple[np.ndarray, np.ndarray]]  # per block: offsets by value, items near it
 
-    def weight(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.weights[at], self.rarest)
-
 
 def _signs(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A row per shingle: its weight, with the sign of each bit of its hash."""
@@ -62,29 +80,20 @@ def _text_shingles(text: bytes | None) -> np.ndarray:
     return window_hashes(word_hashes(text and text.lower()), SHINGLE)
 
 
-def index_benchmark(items: list[tuple[int, bytes]]) -> BenchmarkIndex | None:
-    """Index (item_id, text) pairs; None if no item has ``SHINGLE`` words.
-
-    A shingle weighs more the fewer items have it, so that a phrase many items
-    open with does not make a match.
-    """
-    found = [(item, _text_shingles(text)) for item, text in items]
-    found = [(item, shingles) for item, shingles in found if len(shingles)]
-    if not found:
-        return None
+def index_benchmark(found: list[tuple[int, np.ndarray]], weight: ShingleWeights) -> BenchmarkIndex:
+    """Index items given by item_id and the shingles of their text, of which each has some."""
     sets = [np.unique(shingles) for _, shingles in found]
     words = np.array([len(s) + SHINGLE - 1 for _, s in found])
     every = np.concatenate(sets)
     order = np.argsort(every, kind="stable")
-    shingles, begin, held = np.unique(every[order], return_index=True, return_counts=True)
+    shingles, begin = np.unique(every[order], return_index=True)
     lengths = np.split(np.repeat(words, [len(x) for x in sets])[order], begin[1:])
     index = BenchmarkIndex(
         items=[item for item, _ in found],
         words=words,
         sets=sets,
         shingles=shingles,
-        weights=np.log2(1 + len(found) / held),
-        rarest=float(np.log2(1 + len(found))),
+        weight=weight,
         lengths=[np.unique(x) for x in lengths],
         prints=np.empty(0),
         tables=[],
@@ -145,36 +154,82 @@ def find_items(index: BenchmarkIndex, shingles: np.ndarray, threshold: float) ->
     return sorted(best.values())
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> Column:
-    """A column with the items of ``benchmark`` (item_id, text) that a document's text repeats.
+def _shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([signed(_text_shingles(text)) for text in texts], dtype=object)
 
-    Each entry is (item_id, start_word, n_words, similarity) for the first of the most alike
-    windows of the item's own number of words, or the whole text if it is shorter. Shingles are of five words, A-Z
-    read as a-z. Windows are fingerprinted, an index finds every item within
-    ``RADIUS`` bits, and the weighted similarity of the full shingle sets
-    decides. Items that are null, have no id or fewer than five words are not
-    looked for; a null text or one of fewer words has no matches. The benchmark is read in
-    parts of ``INDEXED`` items, each indexed and sent to the tasks.
+
+_shingles.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    """One index after another, each of the items whose hash falls into its part.
+
+    Shingles are counted over the whole benchmark, and those of several items go
+    with each index. If they are more than ``COMMON``, the rarest of them weigh
+    the same as those of a single item, in every part.
     """
     whole = benchmark.where("item_id is not null and text is not null")
-    rows = whole.select("item_id", F.col("text").cast("binary").alias("text")).distinct()
-    parts: list[list] = [[]]
-    for row in rows.toLocalIterator():
-        if len(parts[-1]) >= INDEXED:
-            parts.append([])
-        parts[-1].append((row["item_id"], bytes(row["text"])))
-    indexes = [index for part in parts if (index := index_benchmark(sorted(part)))]
-    shared = docs.sparkSession.sparkContext.broadcast(indexes)
+    texts = whole.select("item_id", F.col("text").cast("binary").alias("text")).distinct()
+    shingled = F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")
+    items = texts.select("item_id", F.xxhash64("item_id", "text").alias("key"), shingled)
+    items = stored(items.where(F.size("shingles") > 0), "benchmark-items")
+    n = items.count()
+    parts = -(-n // INDEXED)
+    if not n:
+        return
+    held = items.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle")
+    held = stored(held.agg(F.count("*").alias("held")).where("held > 1"), "benchmark-shingles")
+    sizes = sorted(held.groupBy("held").count().collect(), reverse=True)
+    over = np.cumsum([row["count"] for row in sizes]) > COMMON
+    single = sizes[int(np.argmax(over))]["held"] if over.any() else 1
+    held = held.where(F.col("held") > single).toArrow().to_pandas()
+    common = held["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    weights = np.log2(1 + n / held["held"].to_numpy()[order])
+    weight = ShingleWeights(common[order], weights, float(np.log2(1 + n / single)))
+    for part in range(parts):
+        rows = items.where(F.pmod("key", F.lit(parts)) == part).toArrow().to_pandas()
+        rows = rows.sort_values(["item_id", "key"])
+        found = [
+            (int(item), np.asarray(shingles, np.int64).view(np.uint64))
+            for item, shingles in zip(rows["item_id"], rows["shingles"], strict=True)
+        ]
+        if found:
+            yield index_benchmark(found, weight)
+
+
+def _matches(index: Broadcast, threshold: float) -> Column:
+    """A column with the items of an index that ``text`` repeats."""
 
     def match(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("item_id", "start_word", "n_words", "similarity")
         for part in texts:
-            found = []
-            for text in part:
-                shingles = _text_shingles(text) if shared.value else ()
-                hits = [find_items(x, shingles, threshold) for x in shared.value] if len(shingles) else []
-                found.append([dict(zip(names, hit, strict=True)) for own in hits for hit in own])
-            yield pd.Series(found, dtype=object)
+            hits = [find_items(index.value, _text_shingles(text), threshold) for text in part]
+            yield pd.Series([[dict(zip(names, hit, strict=True)) for hit in own] for own in hits], dtype=object)
 
     match.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(match, MATCH)(F.col("text").cast("binary"))
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """A row for each item of ``benchmark`` (item_id, text) that a text of ``docs`` repeats.
+
+    It has the columns of ``docs`` except text, and item_id, start_word, n_words
+    and similarity of the first of the most alike windows of the item's own
+    number of words, or of the whole text if it is shorter. Shingles are of five
+    words, A-Z read as a-z. Windows are fingerprinted, an index finds every item
+    within ``RADIUS`` bits, and the weighted similarity of the full shingle sets
+    decides. Items that are null, have no id or fewer than five words are not
+    looked for; a null text or one of fewer words has no matches. The texts are
+    read once for each ``INDEXED`` items, so that driver and tasks hold one index
+    at a time.
+    """
+    others = [column for column in docs.columns if column != "text"]
+    found = []
+    for index in _indexes(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        found.append(stored(docs.select(*others, F.inline(_matches(shared, threshold))), "benchmark-matches"))
+        shared.destroy()
+    if not found:
+        return docs.select(*others, F.inline(F.lit(None).cast(MATCH)))
+    return reduce(DataFrame.union, found)

@@ -80,8 +80,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each passage of a document that repeats a benchmark item."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    found = decontaminate.benchmark_matches(docs, _read(spark, folder, "benchmark"))
-    return docs.select("doc_id", F.inline(found))
+    return decontaminate.benchmark_matches(docs, _read(spark, folder, "benchmark"))
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,14 @@ def test_short_lines_of_many_sites_are_removed(spark):
     assert {r.text for r in same} == set(texts[1:])
 
 
+def items_found(docs, benchmark):
+    """(item_id, start_word, n_words) of the items in each document."""
+    found = {r.doc_id: [] for r in docs.select("doc_id").collect()}
+    for r in decontaminate.benchmark_matches(docs, benchmark).collect():
+        found[r.doc_id].append((r.item_id, r.start_word, r.n_words))
+    return found
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark):
     item, other = words(1, 30), words(2, 18)
     changed = item[:29] + ["else"]
@@ -158,12 +166,11 @@ def test_benchmark_items_are_found_whole_or_nearly(spark):
         "item_id long, text string",
     )
     docs = table(spark, texts)
-    rows = docs.select("doc_id", decontaminate.benchmark_matches(docs, benchmark).alias("found")).collect()
-    found = {r.doc_id: [(m.item_id, m.start_word, m.n_words) for m in r.found] for r in rows}
+    found = items_found(docs, benchmark)
     # One word further up as many shingles are shared: the first such window counts.
     assert found == {0: [(1, 50, 30)], 1: [(1, 9, 30)], 2: [], 3: [], 4: [], 5: [], 6: [(2, 0, 18)]}
     empty = benchmark.limit(0)
-    assert docs.where(F.size(decontaminate.benchmark_matches(docs, empty)) > 0).isEmpty()
+    assert decontaminate.benchmark_matches(docs, empty).isEmpty()
 
 
 def test_texts_shorter_than_the_benchmark_item_are_found(spark):
@@ -171,11 +178,24 @@ def test_texts_shorter_than_the_benchmark_item_are_found(spark):
     texts = [" ".join(item[:-1]), " ".join(item[2:]), " ".join(item[:20]), " ".join(words(2, 36))]
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     docs = table(spark, texts)
-    rows = docs.select("doc_id", decontaminate.benchmark_matches(docs, benchmark).alias("found")).collect()
-    found = {r.doc_id: [(m.item_id, m.start_word, m.n_words) for m in r.found] for r in rows}
+    found = items_found(docs, benchmark)
     assert found == {0: [(1, 0, 36)], 1: [(1, 0, 35)], 2: [], 3: []}
 
 
+def test_a_match_does_not_depend_on_the_part_of_the_item(spark, monkeypatch):
+    """All items open alike; each copy has two of its own words changed, which is too much."""
+    opening = words(1, 24)
+    own = [words(10 + i, 10) for i in range(9)]
+    items = [(i, " ".join(opening + x)) for i, x in enumerate(own)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    copies = [" ".join(opening + x[:8] + ["new", "newer"]) for x in own]
+    docs = table(spark, [*copies, items[4][1]])
+    expected = {i: [] for i in range(9)} | {9: [(4, 0, 34)]}
+    assert items_found(docs, benchmark) == expected
+    monkeypatch.setattr(decontaminate, "INDEXED", 4)
+    assert items_found(docs, benchmark) == expected
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xx": "abcde", "yy": "defgh"}
     texts = [" ".join(words(i, 12, kinds["xx" if i % 2 else "yy"])) for i in range(60)]
