@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
+    alignment,
     boilerplate,
     decontaminate,
     hmm,
     language,
     mixing,
     near_duplicates,
+    packing,
     passages,
     surrogates,
     top_k,
@@ -90,6 +92,17 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", F.col("_lines.total").alias("n_lines"), F.col("_lines.removed").alias("n_removed"), "text")
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document lies in training sequences of 1,024 tokens, and a checksum of it."""
+    packed = packing.pack_documents(_read(spark, folder, "documents"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return alignment.alignment_statistics(_read(spark, folder, "documents"))
+
+
 def texts_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and credentials replaced by surrogates."""
     return surrogates.replace_personal_data(_read(spark, folder, "documents").select("doc_id", "text"), "corpus")
