@@ -3,7 +3,8 @@
 Both are described by where their tokens end in the text, in bytes. Where one
 tokenizer's tokens are those of the other, the two lists of ends are equal at a
 fixed shift of the index, so such a stretch is jumped over in steps of doubling length. Only
-the groups between are gone through token by token.
+the groups between are gone through token by token. Many places of a text, or of several, advance
+together as numpy arrays.
 """
 
 from __future__ import annotations
@@ -22,40 +23,47 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.tokens import byte_tokenizer, piece_tokenizer
 from fleetpulse.session import stored
 
-_BLOCK = 1 << 22  # bytes of text whose links are looked up together
+_TEXTS = 200  # aligned at once
+_BLOCK = 1 << 21  # bytes of text whose links are looked up together
 
 
-def linked_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def linked_tokens(ends_a: np.ndarray, ends_b: np.ndarray, part: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Indices of all pairs of tokens that overlap, in the order of the text.
 
-    ``ends_a`` and ``ends_b`` ascend and end alike.
+    ``ends_a`` and ``ends_b`` ascend and end alike. Parts start after each ``part``-th token
+    that ends where one of the other tokenizer does; all are gone through at once.
     """
-    a, b = ends_a.tolist(), ends_b.tolist()
-    raw_a, raw_b, width = ends_a.tobytes(), ends_b.tobytes(), ends_a.itemsize
-    i = j = 0
-    runs = []
-    while i < len(a):
-        same, step, most = 0, 1, min(len(a) - i, len(b) - j)
-        growing = True
-        while step:
-            at, other, size = (i + same) * width, (j + same) * width, step * width
-            if same + step <= most and raw_a[at : at + size] == raw_b[other : other + size]:
-                same += step
-            else:
-                growing = False
-            step = step * 2 if growing else step // 2
-        if same:
-            runs.append((i, j, same))
-            i, j = i + same, j + same
-        while i < len(a):
-            runs.append((i, j, 1))
-            end_a, end_b = a[i], b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                break
-    first_a, first_b, count = np.array(runs, np.int64).reshape(-1, 3).T
-    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return np.repeat(first_a, count) + inside, np.repeat(first_b, count) + inside
+    cut = np.arange(part - 1, len(ends_a) - 1, part)
+    other = np.searchsorted(ends_b, ends_a[cut])
+    common = ends_b[other] == ends_a[cut]
+    i, j = np.r_[0, cut[common] + 1], np.r_[0, other[common] + 1]
+    end = np.r_[i[1:], len(ends_a)]
+    partner = np.full(len(ends_a) + len(ends_b), -1)  # b by a + b, which grows from link to link
+    while len(i):
+        same, probing, size = np.zeros(len(i), np.int64), np.arange(len(i)), 8
+        while len(probing):
+            ahead = same[probing, None] + np.arange(size)
+            equal = ends_a.take(i[probing, None] + ahead, mode="clip") == ends_b.take(j[probing, None] + ahead, mode="clip")
+            whole = equal.all(axis=1)
+            same[probing] += np.where(whole, size, equal.argmin(axis=1))
+            probing = probing[whole & (i[probing] + same[probing] < end[probing])]
+            size *= 2
+        same = np.minimum(same, end - i)
+        inside = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
+        partner[np.repeat(i + j, same) + 2 * inside] = np.repeat(j, same) + inside
+        i, j = i + same, j + same
+        i, j, end = i[i < end], j[i < end], end[i < end]
+        group = np.arange(len(i))
+        while len(group):  # up to the next common end
+            a, b = i[group], j[group]
+            partner[a + b] = b
+            ahead = ends_a[a] - ends_b[b]
+            i[group] += ahead <= 0
+            j[group] += ahead >= 0
+            group = group[ahead != 0]
+        i, j, end = i[i < end], j[i < end], end[i < end]
+    both = np.flatnonzero(partner >= 0)
+    return both - partner[both], partner[both]
 
 
 class Alignment(NamedTuple):
@@ -84,24 +92,33 @@ def _token_bytes(folder: str | None) -> tuple[np.ndarray, list[bytes], np.ndarra
     return np.array(sizes), pieces, np.array([len(piece) for piece in pieces])
 
 
-def align(text: bytes | None, folder: str | None = None) -> Alignment:
-    """Tokens of a text after one space, and how they overlap.
+def align(texts: list[bytes | None], folder: str | None = None) -> list[Alignment]:
+    """Tokens of each text after one space, and how they overlap.
 
     Nothing for a null or empty text, or if the tokens of either do not spell the text.
     """
-    if not text:
-        return _NOTHING
     sizes, pieces, piece_sizes = _token_bytes(folder)
-    first, read = byte_tokenizer(folder), text.decode("utf-8", "replace")
-    a = first.encode_to_numpy(f" {read}", disallowed_special=())
-    b = piece_tokenizer(folder).encode(read)
-    spelled = b" " + text
-    if b"".join([pieces[at] for at in b]) != spelled or first.decode_bytes(a.tolist()) != spelled:
-        return _NOTHING
-    b = np.array(b)
-    ends_a, ends_b = np.cumsum(sizes[a]), np.cumsum(piece_sizes[b])
+    first, second = byte_tokenizer(folder), piece_tokenizer(folder)
+    found, tokens = [_NOTHING] * len(texts), {}
+    for at, text in enumerate(texts):
+        read = (text or b"").decode("utf-8", "replace")
+        b = second.encode(read)
+        if text and b"".join(map(pieces.__getitem__, b)) == b" " + text:
+            # the first tokenizer never loses a byte
+            tokens[at] = first.encode_to_numpy(f" {read}", disallowed_special=()).astype(np.int64), np.array(b)
+    if not tokens:
+        return found
+    all_a, all_b = (np.concatenate(x) for x in zip(*tokens.values(), strict=True))
+    ends_a, ends_b = np.cumsum(sizes[all_a]), np.cumsum(piece_sizes[all_b])
     link_a, link_b = linked_tokens(ends_a, ends_b)
-    return Alignment(a.astype(np.int64), b, link_a, link_b, np.flatnonzero(ends_a[link_a] == ends_b[link_b]))
+    closing = ends_a[link_a] == ends_b[link_b]
+    from_a = from_b = start = 0
+    for at, (a, b) in tokens.items():
+        end = int(np.searchsorted(link_a, from_a + len(a)))
+        own = slice(start, end)
+        found[at] = Alignment(a, b, link_a[own] - from_a, link_b[own] - from_b, np.flatnonzero(closing[own]))
+        from_a, from_b, start = from_a + len(a), from_b + len(b), end
+    return found
 
 
 def aligned_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -112,8 +129,8 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[at : at + 500] for whole in batches for at in range(0, len(whole), 500)):
-            found = [align(text.as_py(), folder) for text in batch["text"]]
+        for batch in (whole[at : at + 500] for whole in batches for at in range(0, len(whole), _TEXTS)):
+            found = align(batch["text"].to_pylist(), folder)
             ends = [(x.link_a[x.closing] + 1, x.link_b[x.closing] + 1) for x in found]
             columns = [[x.a for x in found], [x.b for x in found], [x for x, _ in ends], [x for _, x in ends]]
             lists = [pa.array(column, pa.list_(pa.int64())).cast(pa.list_(pa.int32())) for column in columns]
@@ -124,22 +141,31 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _numbers(size: int) -> dict[str, np.ndarray]:
-    """Decimal numbers followed by each separator."""
-    return {mark: np.array([f"{at}{mark}" for at in range(size)], object) for mark in ",|;"}
-
-
-def groups_as_text(found: Alignment) -> str:
-    """``a1,a2|b1;a3|b2``: the ids of each group, those of the first tokenizer before the bar."""
-    last_a, last_b = found.link_a[found.closing], found.link_b[found.closing]
-    marked = _numbers(1 << 16)
-    before_a = np.repeat(np.r_[0, last_b + 1][:-1], np.diff(last_a, prepend=-1))
-    before_b = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
-    place_a, place_b = np.arange(len(found.a)) + before_a, np.arange(len(found.b)) + before_b
-    text = np.empty(len(place_a) + len(place_b), object)
-    text[place_a], text[place_b] = marked[","][found.a], marked[","][found.b]
-    text[place_a[last_a]], text[place_b[last_b]] = marked["|"][found.a[last_a]], marked[";"][found.b[last_b]]
-    return "".join(text.tolist())[:-1]
+def _numbers(size: int) -> np.ndarray:
+    """The letters of ``0,`` to ``size - 1,``, then the same with each other mark; zeros fill the rows."""
+    numbers = np.array([f"{at}{mark}" for mark in ",|;\n" for at in range(size)], "S")
+    return numbers.view(np.uint8).reshape(len(numbers), -1)
+
+
+def groups_as_text(found: list[Alignment]) -> list[bytes]:
+    """``a1,a2|b1;a3|b2`` for each text: the ids of each group, those of the first tokenizer before the bar."""
+    found = [x for x in found if len(x.a)]
+    if not found:
+        return []
+    size = 1 << 16
+    a, b = (np.concatenate([x[at] for x in found]) for at in (0, 1))
+    end_a, end_b = (np.cumsum([len(x[at]) for x in found]) for at in (0, 1))
+    last_a = np.concatenate([x.link_a[x.closing] + end - len(x.a) for x, end in zip(found, end_a, strict=True)])
+    last_b = np.concatenate([x.link_b[x.closing] + end - len(x.b) for x, end in zip(found, end_b, strict=True)])
+    place_a = np.arange(len(a)) + np.repeat(np.r_[0, last_b + 1][:-1], np.diff(last_a, prepend=-1))
+    place_b = np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+    rows = np.empty(len(a) + len(b), np.int64)
+    rows[place_a], rows[place_b] = a, b
+    rows[place_a[last_a]] += size
+    rows[place_b[last_b]] += 2 * size
+    rows[place_b[end_b - 1]] += size
+    letters = _numbers(size)[rows].ravel()
+    return letters[letters > 0].tobytes().split(b"\n")[:-1]
 
 
 _LINKS = pa.schema(
@@ -150,7 +176,7 @@ _LINKS = pa.schema(
         ("groups_sha256", pa.string()),
         ("links", pa.list_(pa.int32())),
         ("pairs", pa.list_(pa.int64())),
-        ("held", pa.list_(pa.int32())),
+        ("held", pa.list_(pa.int64())),
     ]
 )
 _COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -162,15 +188,19 @@ def _block_rows(block: int, ids: list, found: list[Alignment]) -> pa.RecordBatch
     A document's links are the places of its pairs in that list, ascending, each less the one before.
     """
     sizes = np.array([len(x.link_a) for x in found])
+    ends = np.r_[0, np.cumsum(sizes)]
     pairs = np.concatenate([(x.a[x.link_a] << 32) | x.b[x.link_b] for x in found])
     pairs, at = np.unique(pairs, return_inverse=True)
-    links = [np.sort(x) for x in np.split(at, np.cumsum(sizes)[:-1])]
-    steps = [np.diff(x, prepend=0).astype(np.int32) for x in links]
-    held = np.zeros(len(pairs), np.int32)
-    for own in links:
-        held[own] += 1  # once a document, however often the pair occurs
-    texts = [groups_as_text(x) if len(x.a) else "" for x in found]
-    digests = [text and sha256(text.encode()).hexdigest() for text in texts]
+    links = np.sort((np.repeat(np.arange(len(found)), sizes) << 32) | at)
+    first = np.diff(links, prepend=-1) != 0  # of a pair in a document
+    links &= (1 << 32) - 1
+    held = np.bincount(links[first], minlength=len(pairs))
+    steps = np.diff(links, prepend=0)
+    starts = ends[:-1][sizes > 0]
+    steps[starts] = links[starts]
+    steps = pa.ListArray.from_arrays(ends.astype(np.int32), steps.astype(np.int32))
+    texts = iter(groups_as_text(found))
+    digests = [sha256(next(texts)).hexdigest() if len(x.a) else "" for x in found]
     counts = [[len(x.a) for x in found], [len(x.b) for x in found], [len(x.closing) for x in found], sizes.tolist()]
     rows = len(found)
     columns = [
@@ -178,11 +208,10 @@ def _block_rows(block: int, ids: list, found: list[Alignment]) -> pa.RecordBatch
         [*ids, None],
         *[[*count, None] for count in counts],
         [*digests, None],
-        [*steps, None],
-        [*[None] * rows, pairs],
-        [*[None] * rows, held],
     ]
-    return pa.record_batch([*map(pa.array, columns, _LINKS.types)], schema=_LINKS)
+    lists = [pa.concat_arrays([steps, pa.nulls(1, steps.type)])]
+    lists += [pa.array([*[None] * rows, x], pa.list_(kind)) for x, kind in ((pairs, pa.int64()), (held, pa.int64()))]
+    return pa.record_batch([*map(pa.array, columns, _LINKS.types[:-3]), *lists], schema=_LINKS)
 
 
 def _scored(docs: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -210,19 +239,18 @@ def alignment_statistics(docs: DataFrame, folder: str | None = None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, ids, found = TaskContext.get().partitionId() << 32, 0, [], []
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids.append(doc_id.as_py())
-                found.append(align(text.as_py(), folder))
-                size += len(text.as_py() or b"") + 100
-                if size >= _BLOCK:
-                    yield _block_rows(block, ids, found)
-                    block, size, ids, found = block + 1, 0, [], []
+        for batch in (whole[at : at + _TEXTS] for whole in batches for at in range(0, len(whole), _TEXTS)):
+            ids += batch["doc_id"].to_pylist()
+            found += align(batch["text"].to_pylist(), folder)
+            size += batch.nbytes
+            if size >= _BLOCK:
+                yield _block_rows(block, ids, found)
+                block, size, ids, found = block + 1, 0, [], []
         if found:
             yield _block_rows(block, ids, found)
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    lists = "links array<int>, pairs array<long>, held array<int>"
+    lists = "links array<int>, pairs array<long>, held array<long>"
     table = stored(texts.mapInArrow(run, f"block long, doc_id long, {_COLUMNS}, {lists}"), "token-links")
     blocks = table.where("pairs is not null")
     held = blocks.select(F.explode(F.arrays_zip("pairs", "held")).alias("x")).select("x.pairs", "x.held")

@@ -13,7 +13,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 #: How byte_bpe_50k.json splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def _path(folder: str | None, name: str) -> str:

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -19,11 +20,11 @@ def overlapping(ends_a, ends_b):
     return [(i, j) for i, a in enumerate(spans[0]) for j, b in enumerate(spans[1]) if max(a[0], b[0]) < min(a[1], b[1])]
 
 
-@given(st.integers(1, 60), st.data())
-def test_links_are_all_overlapping_pairs(size, data):
+@given(st.integers(1, 60), st.integers(1, 20), st.data())
+def test_links_are_all_overlapping_pairs(size, part, data):
     inner = st.sets(st.integers(1, size - 1)) if size > 1 else st.just(set())
     a, b = (sorted({*data.draw(inner), size}) for _ in range(2))
-    found = alignment.linked_tokens(np.array(a), np.array(b))
+    found = alignment.linked_tokens(np.array(a), np.array(b), part)
     assert list(zip(*[x.tolist() for x in found], strict=True)) == overlapping(a, b)
 
 
@@ -72,6 +73,7 @@ def texts():
 
 def test_statistics_equal_a_plain_count(spark, texts, monkeypatch):
     monkeypatch.setattr(alignment, "_BLOCK", 2000)
+    monkeypatch.setattr(alignment, "_TEXTS", 3)
     plain = [Plain()(text) for text in texts]
     counts = Counter(pair for *_, links in plain for pair in set(links))
     highest = defaultdict(int)
@@ -81,12 +83,12 @@ def test_statistics_equal_a_plain_count(spark, texts, monkeypatch):
     rows = {r.doc_id: r for r in alignment.alignment_statistics(docs.repartition(3)).collect()}
     assert len(rows) == len(texts)
     for i, (a, b, groups, links) in enumerate(plain):
-        row, found = rows[i], alignment.align(texts[i] and texts[i].encode())
+        row = rows[i]
         assert (row.n_a, row.n_b, row.n_links) == (len(a), len(b), len(links))
         assert row.n_groups == (groups.count(";") + 1 if groups else 0)
         assert row.n_best == sum(counts[pair] == highest[pair[0]] for pair in links)
         assert row.count_sum == sum(counts[pair] for pair in links)
-        assert (alignment.groups_as_text(found) if groups else row.groups_sha256) == groups
+        assert row.groups_sha256 == (sha256(groups.encode()).hexdigest() if groups else "")
 
 
 def test_aligned_tokens_give_the_groups(spark):
