@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,18 @@ def enrich(
     )
 
 
+def of_registered_cars(per_car: DataFrame, matches: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Measures per car, taken over plain readings, as they would be over the enriched ones.
+
+    Enrichment drops the readings of cars it cannot look up and repeats the others
+    by the car's ``matches`` (see ``fleet_matches``). So readings can be aggregated before
+    the join: with a fleet too large to broadcast, the join then gets a few rows of a busy car
+    and not all its readings. ``counts`` names the columns that count readings.
+    """
+    joined = join_dimension(per_car, matches.select("car_id", "matches"), "car_id")
+    return joined.withColumns({name: F.col(name) * F.col("matches") for name in counts}).drop("matches")
+
+
 def enrich_from_snapshots(
     readings: DataFrame,
     before: tuple[str, DataFrame],

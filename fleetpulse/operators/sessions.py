@@ -86,13 +86,13 @@ def runs(
     rows: DataFrame,
     key: str,
     time: str,
-    tiebreak: str,
+    tiebreak: list[str],
     member: Column,
     max_step: str,
     measures: list[tuple[Column, Column]],
     bucket_micros: int = BUCKET,
 ) -> DataFrame:
-    """Maximal runs per ``key`` in (``time``, ``tiebreak``) order.
+    """Maximal runs per ``key`` in order of ``time`` and then ``tiebreak``, nulls first.
 
     A run is a sequence of consecutive rows that all satisfy ``member``,
     each at most ``max_step`` after the previous one; a non-member row or a
@@ -117,7 +117,7 @@ def runs(
         floor_time(time, bucket_micros).alias("_bucket"),
         F.coalesce(member, F.lit(False)).alias("_in"),
     )
-    local = Window.partitionBy(key, "_bucket").orderBy(time, tiebreak)
+    local = Window.partitionBy(key, "_bucket").orderBy(time, *tiebreak)
     prev_in = F.lag("_in").over(local)
     prev_t = F.lag(time).over(local)
     starts = F.col("_in") & (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timebuckets import floor_time
 from fleetpulse.model import DEFAULT_WINDOW
 from fleetpulse.operators.windows import pane_micros, windows_of
+from fleetpulse.operators.detect import detect_alerts
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.session import materialize
 
@@ -69,11 +70,12 @@ def approx_top_alert_cars(spark: SparkSession, folder: str) -> DataFrame:
     task before the shuffle), so the counts are exact at the cost of a
     sketch; the total is summed from the same per-car table.
     """
-    alerts = TelemetryTables(spark, folder).alerts()
-    # Counts per car, null car included, computed once; the total is their sum.
-    per_car = materialize(
-        alerts.groupBy("car_id").agg(F.count(F.lit(1)).cast("double").alias("approx_alerts"))
+    t = TelemetryTables(spark, folder)
+    per_car = detect_alerts(t.judged_readings()).groupBy("car_id").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_alerts")
     )
+    # Computed once; the total is the sum of the counts per car.
+    per_car = materialize(t.of_registered_cars(per_car, "approx_alerts"))
     total = per_car.select(F.sum("approx_alerts")).scalar()
     return per_car.where(
         F.col("car_id").isNotNull() & (F.col("approx_alerts") >= F.lit(HEAVY_HITTER_SHARE) * total)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.rules import expected_gear
 from fleetpulse.model import DEFAULT_RULES, POSITION_COLUMNS, AlertRules
 from fleetpulse.operators.detect import detect_alerts
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.enrich import enrich, fleet_matches, of_registered_cars
 from fleetpulse.sources.messages import valid_readings
 from fleetpulse.sources.tables import read_table
 
@@ -40,6 +41,15 @@ class TelemetryTables:
         """Valid readings with their broker position and time."""
         return valid_readings(self.messages("msg_value", *POSITION_COLUMNS))
 
+    def judged_readings(self, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+        """Valid readings with the gear they should be in, before any lookup."""
+        return self.readings().withColumn("expected_gear", expected_gear("speed", rules.kmh_per_gear))
+
+    def of_registered_cars(self, per_car: DataFrame, *counts: str) -> DataFrame:
+        """Measures per car over ``judged_readings`` as they are over ``enriched``."""
+        matches = fleet_matches(self.cars(), self.models(), self.colors())
+        return of_registered_cars(per_car, matches, counts)
+
     def enriched(self, rules: AlertRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
         return enrich(
             self.readings(), self.cars(), self.models(), self.colors(), rules, keep=keep

@@ -14,6 +14,7 @@ from fleetpulse.functions.rules import (
     rules_met,
     speed_rule,
 )
+from fleetpulse.operators.detect import detect_alerts
 from fleetpulse.operators.enrich import fleet_matches
 from fleetpulse.session import join_dimension
 from fleetpulse.functions.timebuckets import floor_time, interval_micros, utc_date
@@ -45,8 +46,8 @@ def alert_rule_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def alerts_per_car(spark: SparkSession, folder: str) -> DataFrame:
     """Each car's alerts: count, per rule, top speed, first and last alert time."""
-    alerts = TelemetryTables(spark, folder).alerts()
-    return alerts.groupBy("car_id").agg(
+    t = TelemetryTables(spark, folder)
+    per_car = detect_alerts(t.judged_readings()).groupBy("car_id").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(speed_rule()).alias("speed_alerts"),
         F.count_if(gear_rule()).alias("gear_alerts"),
@@ -55,6 +56,7 @@ def alerts_per_car(spark: SparkSession, folder: str) -> DataFrame:
         F.min("event_time").alias("first_alert_time"),
         F.max("event_time").alias("last_alert_time"),
     )
+    return t.of_registered_cars(per_car, "alerts", "speed_alerts", "gear_alerts", "rpm_alerts")
 
 
 def alerts_per_driver(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +94,17 @@ def alerts_by_color_family(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_speeding_cars(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cars with most readings over the speed limit."""
-    enriched = TelemetryTables(spark, folder).enriched()
+    t = TelemetryTables(spark, folder)
     per_car = (
-        enriched.groupBy("car_id")
+        t.judged_readings()
+        .groupBy("car_id")
         .agg(
             F.count_if(speed_rule()).alias("speeding_readings"),
             F.max("speed").alias("maximum_speed"),
         )
         .where(F.col("speeding_readings") > 0)
     )
+    per_car = t.of_registered_cars(per_car, "speeding_readings")
     return top_n(per_car, 10, [F.col("speeding_readings").desc(), F.col("car_id").asc()]).select(
         "rank", "car_id", "speeding_readings", "maximum_speed"
     )
@@ -167,9 +171,10 @@ def rpm_by_gear_and_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 def per_car_alert_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per car and UTC hour: alerts, speeding alerts, top speed and rpm."""
-    alerts = TelemetryTables(spark, folder).alerts().where(F.col("event_time").isNotNull())
+    t = TelemetryTables(spark, folder)
+    alerts = detect_alerts(t.judged_readings()).where(F.col("event_time").isNotNull())
     start = floor_time("event_time", HOUR)
-    return (
+    per_car = (
         alerts.groupBy("car_id", start.alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("alerts"),
@@ -187,6 +192,7 @@ def per_car_alert_windows(spark: SparkSession, folder: str) -> DataFrame:
             "maximum_rpm",
         )
     )
+    return t.of_registered_cars(per_car, "alerts", "speed_alerts")
 
 
 # Jobs of this module, each (spark, folder) -> DataFrame.

@@ -1,9 +1,11 @@
 """Physical plans: pruned scans, broadcast lookups, no Python in the hot path."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as SparkDataFrame
 
 from fleetpulse.operators.enrich import enrich, join_misses
-from fleetpulse.plans import core, lateness, reports
+from fleetpulse.plans import approx, behaviour, core, lateness, reports
 from fleetpulse.plans.inputs import TelemetryTables
 
 
@@ -49,6 +51,30 @@ def test_a_large_fleet_is_shuffled_with_the_same_rows(spark, data_dir, capsys, n
     assert rows.exceptAll(small).count() == 0 and small.exceptAll(rows).count() == 0
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.alerts_per_car,
+        reports.per_car_alert_windows,
+        reports.top_speeding_cars,
+        behaviour.driving_sessions,
+        behaviour.rpm_deviation_by_car,
+        approx.approx_top_alert_cars,
+    ],
+)
+def test_a_busy_car_is_aggregated_before_it_is_sent_anywhere(spark, data_dir, capsys, no_broadcast, job, monkeypatch):
+    """Each exchange by car takes partial sums or looked-up cars, never readings."""
+    for module in (approx, behaviour):  # keep the whole plan in view
+        for name in ("stored", "materialize"):
+            monkeypatch.setattr(module, name, lambda df, *_: df, raising=False)
+    monkeypatch.setattr(SparkDataFrame, "scalar", lambda _: F.lit(100.0))
+    job(spark, f"{data_dir}/sf0.001").explain()
+    lines = [line.strip(" :+-*()0123456789") for line in capsys.readouterr().out.splitlines()]
+    sent = [below for at, below in zip(lines, lines[1:], strict=False) if at.startswith("Exchange hashpartitioning(car_id")]
+    assert any("partial_" in below for below in sent)
+    assert not any("from_json" in below or "Generate" in below for below in sent)
+
+
 def test_audit_counts_an_alert_that_meets_no_rule(spark):
     """Both rows are made up for the test: a true alert and a planted false one."""
     alerts = spark.createDataFrame(

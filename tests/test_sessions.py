@@ -58,7 +58,7 @@ def test_runs_equal_the_replay(spark):
     rows = made_up_readings()
     df = spark.createDataFrame(rows, SCHEMA)
     got = runs(
-        df, "car_id", "event_time", "event_id", F.col("speed") > 120, "2 seconds",
+        df, "car_id", "event_time", ["event_id"], F.col("speed") > 120, "2 seconds",
         [mergeable("count", "event_time", "n"), mergeable("max", "speed", "top")],
     ).withColumnRenamed("last_time", "end").collect()
     expected = replay_runs(
