@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from fleetpulse.functions.colors import is_silver, normalize_color, normalize_na
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.session import checkpoint_root
 from fleetpulse.sources import synthetic
+from fleetpulse.streaming.refresh import has_versions, publish_snapshot
 
 PREVIEW_ROWS = 20
 # Size and seed of the fleet made when no other is asked for.
@@ -25,53 +24,50 @@ def preview(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def dimension_root(spark: SparkSession) -> str:
-    """Where dimensions are published: one folder beside the sessions' checkpoint folders."""
+    """Where dimensions are published if no path is given: one folder beside the sessions' checkpoint folders."""
     return f"{checkpoint_root(spark).rpartition('/')[0]}/fleetpulse-dimensions"
 
 
-def published(spark: SparkSession, path: str) -> DataFrame:
-    """The latest snapshot of the dimension at ``path``."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
-
-
 def publish(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Publish ``df`` as the latest snapshot at ``path`` and return it as readers will see it.
+    """Replace the snapshot at ``path`` by ``df`` and return it as readers will see it.
 
-    A snapshot is a new version beside the earlier ones, which a running query
-    may still read; ``published`` shows the latest only. Prints the rows
-    written and the first of them.
+    The rows are first written as a new version beside ``path``, in ``<path>-versions``.
+    Queries that are running read a version, which stays; anyone who
+    starts later finds only the new rows at ``path``. A folder that holds
+    anything but an earlier snapshot is left alone, with an error. Prints the rows written and the
+    first of them.
     """
-    version = f"{path}/version={time.time_ns()}"
-    df.write.parquet(version)
-    snapshot = df.sparkSession.read.schema(df.schema).parquet(version)
+    spark, versions = df.sparkSession, f"{path.rstrip('/')}-versions"
+    if not has_versions(spark, versions):  # nothing published can be at ``path`` yet
+        df.limit(0).write.mode("errorifexists").parquet(path)
+    snapshot = spark.read.schema(df.schema).parquet(publish_snapshot(df, versions))
+    snapshot.write.mode("overwrite").parquet(path)
     print(f"published {snapshot.count()} rows to {path}")
     for row in preview(snapshot, key).collect():
         print(row.asDict())
     return snapshot
 
 
-def publish_model_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def publish_model_catalogue(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish the model catalogue as stored (nothing trimmed or filtered)."""
     models = TelemetryTables(spark, folder).models()
-    return publish(models, f"{dimension_root(spark)}/car_models", "model_id")
+    return publish(models, path or f"{dimension_root(spark)}/car_models", "model_id")
 
 
-def publish_color_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def publish_color_catalogue(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish the color catalogue as stored (nothing trimmed or filtered)."""
     colors = TelemetryTables(spark, folder).colors()
-    return publish(colors, f"{dimension_root(spark)}/car_colors", "color_id")
+    return publish(colors, path or f"{dimension_root(spark)}/car_colors", "color_id")
 
 
-def publish_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def publish_fleet_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish the cars table as stored: repeats, nulls and unknown ids stay."""
     cars = TelemetryTables(spark, folder).cars()
-    return publish(cars, f"{dimension_root(spark)}/cars", "car_id")
+    return publish(cars, path or f"{dimension_root(spark)}/cars", "car_id")
 
 
 def generate_fleet(
-    spark: SparkSession, folder: str, cars: int = GENERATED_CARS, seed: int = FLEET_SEED
+    spark: SparkSession, folder: str, path: str | None = None, cars: int = GENERATED_CARS, seed: int = FLEET_SEED
 ) -> DataFrame:
     """Publish a synthetic fleet whose models and colors the catalogues in ``folder`` hold."""
     t = TelemetryTables(spark, folder)
@@ -79,7 +75,7 @@ def generate_fleet(
     models = sorted(row[0] for row in t.models().select("model_id").distinct().collect())
     colors = sorted(row[0] for row in t.colors().select("color_id").distinct().collect())
     fleet = synthetic.generate_fleet(spark, cars, seed, models, colors)
-    return publish(fleet, f"{dimension_root(spark)}/cars", "car_id")
+    return publish(fleet, path or f"{dimension_root(spark)}/cars", "car_id")
 
 
 def fleet_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

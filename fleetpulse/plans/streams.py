@@ -2,9 +2,8 @@
 
 The raw topic is the ``sensor_messages`` table, read as a file stream; the
 enriched and alert topics and the metrics sink are written under a fresh
-folder of the shared checkpoint root. With ``availableNow`` each query
-takes everything present as one micro-batch and stops, so results can be
-compared with the batch jobs.
+folder of the shared checkpoint root. Each query takes everything present as
+one micro-batch, so results can be compared with the batch jobs.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.model import ENRICHED_COLUMNS, ENRICHED_SCHEMA, READING_COLUMNS
 from fleetpulse.session import work_dir
@@ -28,7 +28,7 @@ from fleetpulse.streaming.jobs import (
     enrich_job,
     fused_job,
 )
-from fleetpulse.streaming.topics import MetricsSink, Topic, run_to_end
+from fleetpulse.streaming.topics import MetricsSink, Topic, drain, run_to_end
 
 
 def raw_topic(folder: str) -> Topic:
@@ -63,16 +63,23 @@ def decoded(topic: Topic, spark: SparkSession) -> DataFrame:
     return valid_readings(topic.read(spark), ENRICHED_SCHEMA, keep=()).select(*ENRICHED_COLUMNS)
 
 
-def run_staged(spark: SparkSession, folder: str, stages: int = 3) -> StagedRun:
-    """Run enrichment, detection and counting, each its own query with its
-    own checkpoint, chained through readable topics."""
+def start_staged(spark: SparkSession, folder: str, stages: int = 3) -> tuple[StagedRun, list[StreamingQuery]]:
+    """Start enrichment, detection and counting at once: one query each, with a
+    checkpoint of its own, chained through readable topics."""
     run = StagedRun(work_dir(spark, "staged"))
     dims = Dimensions.from_folder(spark, folder)
-    run_to_end(enrich_job(spark, raw_topic(folder), run.enriched, dims, run.checkpoint("enrich")))
-    if stages >= 2:
-        run_to_end(detect_job(spark, run.enriched, run.alerts, run.checkpoint("detect")))
-    if stages >= 3:
-        run_to_end(count_job(spark, run.alerts, run.metrics, run.checkpoint("count")))
+    starts = [
+        lambda: enrich_job(spark, raw_topic(folder), run.enriched, dims, run.checkpoint("enrich"), available_now=False),
+        lambda: detect_job(spark, run.enriched, run.alerts, run.checkpoint("detect"), available_now=False),
+        lambda: count_job(spark, run.alerts, run.metrics, run.checkpoint("count"), available_now=False),
+    ]
+    return run, [start() for start in starts[:stages]]
+
+
+def run_staged(spark: SparkSession, folder: str, stages: int = 3) -> StagedRun:
+    """Run the chained queries until the landed topic has gone through all of them."""
+    run, queries = start_staged(spark, folder, stages)
+    drain(queries)
     return run
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,16 @@ from fleetpulse.streaming.jobs import Dimensions, enrich_job
 from fleetpulse.streaming.topics import Topic, run_to_end
 
 
+def has_versions(spark: SparkSession, root: str) -> bool:
+    """Whether a snapshot was ever published under ``root``."""
+    try:
+        return bool(spark.read.parquet(root).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def publish_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version under ``root``; return its path.
 

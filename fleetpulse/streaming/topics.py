@@ -172,6 +172,20 @@ class MetricsSink:
         return latest.select(*key, *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
+def drain(queries: list[StreamingQuery]) -> None:
+    """Let running queries, each fed by the one before, take all input there is; then stop them.
+
+    A query is asked only after the one that feeds it has nothing left. They are
+    stopped in the same order, also if one fails.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination()

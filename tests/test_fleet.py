@@ -1,15 +1,17 @@
 """Dimension snapshots: the latest snapshot counts, previews and key checks."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from fleetpulse.operators.enrich import fleet_dimension
 from fleetpulse.plans.fleet import (
-    dimension_root,
     generate_fleet,
     preview,
     publish,
     publish_color_catalogue,
-    published,
 )
 from fleetpulse.plans.inputs import TelemetryTables
+from fleetpulse.streaming.jobs import Dimensions
 
 
 def test_readers_see_only_the_latest_snapshot(spark, scratch, capsys):
@@ -24,16 +26,34 @@ def test_readers_see_only_the_latest_snapshot(spark, scratch, capsys):
     assert "published 3 rows" in said and said.index("1000001") < said.index("1000003")
     second = spark.createDataFrame([(1000002, 2, 13, 2)], first.schema)
     publish(second, path, "car_id")
-    assert [tuple(r) for r in published(spark, path).collect()] == [(1000002, 2, 13, 2)]
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1000002, 2, 13, 2)]
+    dims = Dimensions.from_paths(spark, path, path, path)
+    assert [tuple(r) for r in dims.cars.collect()] == [(1000002, 2, 13, 2)]
+
+
+def test_a_running_reader_keeps_its_snapshot(spark, scratch):
+    rows = spark.range(3).toDF("k")
+    before = publish(rows, f"{scratch}/dim", "k")
+    publish(rows.where("k = 1"), f"{scratch}/dim", "k")
+    assert before.count() == 3
+    assert spark.read.parquet(f"{scratch}/dim").count() == 1
+
+
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, scratch):
+    spark.range(5).write.parquet(f"{scratch}/mine")
+    with pytest.raises(AnalysisException):
+        publish(spark.range(2), f"{scratch}/mine", "id")
+    assert spark.read.parquet(f"{scratch}/mine").count() == 5
 
 
 def test_a_job_publishes_to_one_place(spark, data_dir, scratch):
-    publish_color_catalogue(spark, f"{data_dir}/sf0.001")
+    path = f"{scratch}/published/colors"
+    publish_color_catalogue(spark, f"{data_dir}/sf0.001", path)
     spark.createDataFrame([(7, "Plum")], "color_id bigint, color_name string").write.parquet(
         f"{scratch}/car_colors.parquet"
     )
-    publish_color_catalogue(spark, scratch)
-    rows = published(spark, f"{dimension_root(spark)}/car_colors").collect()
+    publish_color_catalogue(spark, scratch, path)
+    rows = spark.read.parquet(path).collect()
     assert [tuple(r) for r in rows] == [(7, "Plum")]
 
 

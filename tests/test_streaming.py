@@ -12,7 +12,7 @@ from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.plans import streams
 from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming.jobs import Dimensions, dedup_job, fused_job, per_car_count_job
-from fleetpulse.streaming.topics import MetricsSink, Topic, run_to_end
+from fleetpulse.streaming.topics import MetricsSink, Topic, drain, run_to_end
 from tests.compare import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -79,6 +79,27 @@ def test_staged_run_equals_batch(spark, data_dir):
     assert_same_rows(streams.decoded(run.alerts, spark).toPandas(), alerts.toPandas(), "alert topic")
 
 
+def test_the_stages_run_at_once_and_pass_new_messages_on(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    for name in ("cars", "car_models", "car_colors"):
+        read_table(spark, folder, name).write.parquet(f"{scratch}/{name}.parquet")
+    messages = read_table(spark, folder, "sensor_messages")
+    early = F.pmod("msg_offset", F.lit(2)) == 0
+    messages.where(early).write.parquet(f"{scratch}/sensor_messages.parquet")
+    run, queries = streams.start_staged(spark, scratch)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert [query.isActive for query in queries] == [True] * 3
+        first = streams.decoded(run.alerts, spark).count()
+        messages.where(~early).write.mode("append").parquet(f"{scratch}/sensor_messages.parquet")
+    finally:
+        drain(queries)
+    assert not any(query.isActive for query in queries)
+    total = TelemetryTables(spark, folder).alerts().count()
+    assert 0 < first < total == streams.decoded(run.alerts, spark).count()
+
+
 def made_up_messages(spark, rows):
     """Made-up raw messages: (event_id, speed, partition, offset, broker second)."""
     base = dt.datetime(2026, 3, 2, tzinfo=UTC)
