@@ -35,7 +35,7 @@ def fleet_dimension(cars: DataFrame, models: DataFrame, colors: DataFrame) -> Da
 
 
 def fleet_matches(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
-    """Per car id: how many enriched rows one reading of it becomes
+    """Per car id: its driver, how many enriched rows one reading of it becomes
     (``matches``), and how many of those are black, white or silver.
 
     Alert and stage counts can then be taken in one pass over the readings,
@@ -46,6 +46,7 @@ def fleet_matches(cars: DataFrame, models: DataFrame, colors: DataFrame) -> Data
 
     color = normalize_color("color_name")
     return fleet_dimension(cars, models, colors).groupBy("car_id").agg(
+        F.max("driver_id").alias("driver_id"),  # the rows of a car are copies
         F.count(F.lit(1)).alias("matches"),
         F.count_if(color == "black").alias("black_matches"),
         F.count_if(color == "white").alias("white_matches"),
@@ -85,9 +86,9 @@ def of_registered_cars(per_car: DataFrame, matches: DataFrame, counts: Sequence[
     Enrichment drops the readings of cars it cannot look up and repeats the others
     by the car's ``matches`` (see ``fleet_matches``). So readings can be aggregated before
     the join: with a fleet too large to broadcast, the join then gets a few rows of a busy car
-    and not all its readings. ``counts`` names the columns that count readings.
+    and not all its readings. ``counts`` names the columns that count readings. Adds ``driver_id``.
     """
-    joined = join_dimension(per_car, matches.select("car_id", "matches"), "car_id")
+    joined = join_dimension(per_car, matches.select("car_id", "driver_id", "matches"), "car_id")
     return joined.withColumns({name: F.col(name) * F.col("matches") for name in counts}).drop("matches")
 
 

@@ -75,7 +75,7 @@ def approx_top_alert_cars(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("approx_alerts")
     )
     # Computed once; the total is the sum of the counts per car.
-    per_car = materialize(t.of_registered_cars(per_car, "approx_alerts"))
+    per_car = materialize(t.of_registered_cars(per_car, "approx_alerts").drop("driver_id"))
     total = per_car.select(F.sum("approx_alerts")).scalar()
     return per_car.where(
         F.col("car_id").isNotNull() & (F.col("approx_alerts") >= F.lit(HEAVY_HITTER_SHARE) * total)

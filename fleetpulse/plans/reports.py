@@ -18,10 +18,13 @@ from fleetpulse.operators.detect import detect_alerts
 from fleetpulse.operators.enrich import fleet_matches
 from fleetpulse.session import join_dimension
 from fleetpulse.functions.timebuckets import floor_time, interval_micros, utc_date
+from fleetpulse.operators.notifications import notifications
 from fleetpulse.operators.ranking import dense_rank_desc, top_n
+from fleetpulse.operators.sessions import mergeable
 from fleetpulse.plans.inputs import TelemetryTables
 
 HOUR = interval_micros("1 hour")
+SILENCE = "15 minutes"
 
 
 def _is_alert():
@@ -56,7 +59,28 @@ def alerts_per_car(spark: SparkSession, folder: str) -> DataFrame:
         F.min("event_time").alias("first_alert_time"),
         F.max("event_time").alias("last_alert_time"),
     )
-    return t.of_registered_cars(per_car, "alerts", "speed_alerts", "gear_alerts", "rpm_alerts")
+    return t.of_registered_cars(per_car, "alerts", "speed_alerts", "gear_alerts", "rpm_alerts").drop("driver_id")
+
+
+def alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts worth a message to someone: one per car, then silence about it for 15 minutes."""
+    t = TelemetryTables(spark, folder)
+    found = notifications(
+        detect_alerts(t.judged_readings()),
+        "car_id",
+        "event_time",
+        SILENCE,
+        [
+            mergeable("count", "event_time", "alerts"),
+            mergeable("count_if", speed_rule(), "speed_alerts"),
+            mergeable("count_if", gear_rule(), "gear_alerts"),
+            mergeable("count_if", rpm_rule(), "rpm_alerts"),
+            mergeable("max", "speed", "maximum_speed"),
+        ],
+    )
+    counts = ("alerts", "speed_alerts", "gear_alerts", "rpm_alerts")
+    found = t.of_registered_cars(found, *counts)
+    return found.select("car_id", "notified_at", "driver_id", *counts, "maximum_speed")
 
 
 def alerts_per_driver(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,13 +216,14 @@ def per_car_alert_windows(spark: SparkSession, folder: str) -> DataFrame:
             "maximum_rpm",
         )
     )
-    return t.of_registered_cars(per_car, "alerts", "speed_alerts")
+    return t.of_registered_cars(per_car, "alerts", "speed_alerts").drop("driver_id")
 
 
 # Jobs of this module, each (spark, folder) -> DataFrame.
 JOBS = (
     "alert_rule_breakdown",
     "alerts_per_car",
+    "alert_notifications",
     "alerts_per_driver",
     "alerts_by_model",
     "alerts_by_color_family",
