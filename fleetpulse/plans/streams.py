@@ -20,14 +20,19 @@ from fleetpulse.sources.messages import valid_readings
 from fleetpulse.sources.synthetic import generate_readings, reading_messages
 from fleetpulse.sources.tables import table_glob
 from fleetpulse.streaming.jobs import (
+    CURRENT_COLUMNS,
     DEDUP_COLUMNS,
     Dimensions,
+    archive_job,
     count_job,
+    current_cars,
+    current_state_job,
     dedup_job,
     detect_job,
     enrich_job,
     fused_job,
 )
+from fleetpulse.streaming.stores import TopicArchive
 from fleetpulse.streaming.topics import MetricsSink, Topic, drain, run_to_end
 
 
@@ -120,6 +125,23 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*DEDUP_COLUMNS)
 
 
+def latest_car_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car's newest reading with its driver and model, from the table that a stream keeps."""
+    base = work_dir(spark, "current-cars")
+    table = current_cars(f"{base}/table")
+    run_to_end(current_state_job(spark, raw_topic(folder), Dimensions.from_folder(spark, folder), table, f"{base}/checkpoint"))
+    return table.read(spark).select(*CURRENT_COLUMNS)
+
+
+def archive_sensor_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive of the raw topic: every message once, byte for byte, by broker day."""
+    base = work_dir(spark, "archive")
+    archive = TopicArchive(f"{base}/archive")
+    run_to_end(archive_job(spark, raw_topic(folder), archive, f"{base}/checkpoint"))
+    columns = ["broker_date", "topic", "topic_partition", "msg_offset", "broker_time", "msg_key", "msg_value"]
+    return archive.read(spark).select(*columns)
+
+
 # Defaults of the synthetic producer: one minute of readings per car.
 PRODUCER_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 PRODUCER_TICKS = 60
@@ -144,5 +166,7 @@ JOBS = (
     "staged_telemetry_run",
     "fused_alert_metrics_stream",
     "stream_dedup_events",
+    "latest_car_state",
+    "archive_sensor_topic",
     "produce_sensor_readings",
 )

@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.model import (
     DEFAULT_RULES,
     DEFAULT_WINDOW,
+    ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
+    MESSAGE_SCHEMA,
     POSITION_COLUMNS,
     READING_COLUMNS,
     AlertRules,
     WindowSpec,
 )
-from fleetpulse.functions.rules import alert_condition
-from fleetpulse.operators.dedup import first_per_event
+from fleetpulse.functions.rules import alert_condition, expected_gear
 from fleetpulse.operators.detect import detect_alerts
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.enrich import enrich, fleet_dimension
 from fleetpulse.operators.windows import alert_metrics_stream
 from fleetpulse.sources.messages import encode_messages, valid_readings
+from fleetpulse.session import stored
 from fleetpulse.sources.tables import read_dimension, read_table
+from fleetpulse.streaming.stores import CurrentRows, TopicArchive
 from fleetpulse.streaming.topics import MetricsSink, Topic
 
 
@@ -208,40 +211,64 @@ def dedup_job(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each event id once to ``out_path``: per micro-batch the first
-    delivery of every id (earliest broker time, partition, offset) that no
-    earlier batch emitted.
+    """Append each event id once to ``out_path``: of the micro-batch that first
+    brings it, the first delivery (earliest broker time, partition, offset).
 
-    Emitted ids are kept next to the query checkpoint, one folder per batch
-    id. A replayed batch overwrites its own folders and compares only with
-    earlier batches, so a restart never emits an id twice.
+    The ids seen are the query's state, so they are kept in its checkpoint and a
+    restart never emits one twice. A row is emitted only in the micro-batch whose time is that of
+    the id's first one; a replayed micro-batch has the same time and replaces its own folder.
     """
-    readings = valid_readings(raw.read_stream(spark)).select(
-        *READING_COLUMNS, *POSITION_COLUMNS
+    readings = valid_readings(raw.read_stream(spark)).withColumn("batch_time", F.current_timestamp())
+    row = F.struct(*[name for name in DEDUP_COLUMNS if name != "event_id"])
+    order = F.struct("broker_time", "topic_partition", "msg_offset")
+    ids = readings.groupBy("event_id").agg(
+        F.min_by(row, order).alias("row"), F.min("batch_time").alias("since")
     )
-    seen_path = f"{checkpoint}/seen_event_ids"
-    # An empty marker keeps the output readable (with its schema) before any
-    # micro-batch has emitted a reading.
-    out_schema = readings.select(*DEDUP_COLUMNS).schema
-    spark.createDataFrame([], out_schema).write.mode("overwrite").parquet(f"{out_path}/batch_id=-1")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = first_per_event(batch)
-        try:
-            seen = session.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
-            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
-        except AnalysisException:
-            pass  # no batch has emitted anything yet
-        target = f"{out_path}/batch_id={batch_id}"
-        firsts.select(*DEDUP_COLUMNS).write.mode("overwrite").parquet(target)
-        session.read.parquet(target).select("event_id").write.mode("overwrite").parquet(
-            f"{seen_path}/batch_id={batch_id}"
-        )
+    new = ids.where(F.col("since") == F.current_timestamp()).select("event_id", "row.*").select(*DEDUP_COLUMNS)
+    return MetricsSink(path=out_path).write_stream(new, checkpoint, available_now)
 
-    writer = (
-        readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+CURRENT_COLUMNS = [*ENRICHED_COLUMNS, "is_alert"]
+CURRENT_SCHEMA = T.StructType(
+    [
+        *ENRICHED_SCHEMA.fields,
+        T.StructField("is_alert", T.BooleanType()),
+        *[field for field in MESSAGE_SCHEMA.fields if field.name in POSITION_COLUMNS],
+    ]
+)
+
+
+def current_cars(path: str) -> CurrentRows:
+    """The table of current cars at ``path``: the latest event time counts, then the latest delivery."""
+    return CurrentRows(path, CURRENT_SCHEMA, "car_id", ("event_time", "broker_time", "topic_partition", "msg_offset"))
+
+
+def current_state_job(
+    spark: SparkSession,
+    raw: Topic,
+    dims: Dimensions,
+    table: CurrentRows,
+    checkpoint: str,
+    rules: AlertRules = DEFAULT_RULES,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep each car's newest enriched reading in ``table``, with ``is_alert``.
+
+    Of a micro-batch, only the newest reading of a car is looked up in the dimensions.
+    """
+    readings = valid_readings(raw.read_stream(spark)).where("car_id is not null and event_time is not null")
+    fleet = fleet_dimension(dims.cars, dims.models, dims.colors).dropDuplicates(["car_id"])
+    fleet = stored(fleet, "fleet")
+
+    def looked_up(newest: DataFrame) -> DataFrame:
+        rows = newest.join(fleet, "car_id").withColumn("expected_gear", expected_gear("speed", rules.kmh_per_gear))
+        return rows.withColumn("is_alert", F.coalesce(alert_condition(rules), F.lit(False)))
+
+    return table.write_stream(readings, checkpoint, looked_up, available_now)
+
+
+def archive_job(
+    spark: SparkSession, raw: Topic, archive: TopicArchive, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Archive every message of ``raw`` once, as it is, by broker day."""
+    return archive.write_stream(raw.read_stream(spark), checkpoint, available_now)

@@ -11,7 +11,16 @@ from fleetpulse.operators.lateness import broker_minute, late_alert_metrics, lat
 from fleetpulse.plans.inputs import TelemetryTables
 from fleetpulse.plans import streams
 from fleetpulse.sources.tables import read_table
-from fleetpulse.streaming.jobs import Dimensions, dedup_job, fused_job, per_car_count_job
+from fleetpulse.streaming.jobs import (
+    Dimensions,
+    archive_job,
+    current_cars,
+    current_state_job,
+    dedup_job,
+    fused_job,
+    per_car_count_job,
+)
+from fleetpulse.streaming.stores import TopicArchive, merged_ranges
 from fleetpulse.streaming.topics import MetricsSink, Topic, drain, run_to_end
 from tests.compare import assert_same_rows
 
@@ -128,6 +137,46 @@ def test_dedup_stream_keeps_first_delivery_across_restarts(spark, scratch):
     assert spark.read.parquet(out).count() == 3
 
 
+def test_current_rows_ignore_late_and_repeated_readings(spark, data_dir, scratch):
+    """Made-up readings of one car, in three micro-batches over a restart."""
+    car = streams.latest_car_state(spark, f"{data_dir}/sf0.001").first().car_id
+    dims = Dimensions.from_folder(spark, f"{data_dir}/sf0.001")
+    landing, table = Topic(path=f"{scratch}/landing"), current_cars(f"{scratch}/table")
+
+    def arrive(minute, speed, offset):
+        body = '{"event_id":"e","event_time":"2026-03-02T00:%02d:00Z","car_id":%d%s,"rpm":1,"gear":1}'
+        body = body % (minute, car, "" if speed is None else f',"speed":{speed}')
+        at = dt.datetime(2026, 3, 3, tzinfo=UTC)
+        spark.createDataFrame([(b"x", body.encode(), "raw", 0, offset, at)], MESSAGE_SCHEMA).write.mode("append").parquet(landing.path)
+        run_to_end(current_state_job(spark, landing, dims, table, f"{scratch}/ckpt"))
+        return [(r.event_time.minute, r.speed, r.is_alert) for r in table.read(spark).collect()]
+
+    assert arrive(5, 130, 1) == [(5, 130, True)]
+    assert arrive(4, 20, 2) == [(5, 130, True)]
+    assert arrive(5, 30, 0) == [(5, 130, True)]
+    assert arrive(6, None, 3) == [(6, None, False)]
+
+
+def test_archive_takes_each_position_once_across_restarts(spark, data_dir, scratch):
+    messages = read_table(spark, f"{data_dir}/odd", "sensor_messages")
+    landing, archive = Topic(path=f"{scratch}/landing"), TopicArchive(f"{scratch}/archive")
+    some = F.pmod("msg_offset", F.lit(3)) == 0
+    for part in (messages.where(some), messages.where(~some), messages):
+        part.write.mode("append").parquet(landing.path)
+        run_to_end(archive_job(spark, landing, archive, f"{scratch}/ckpt"))
+    again = TopicArchive(f"{scratch}/again")
+    run_to_end(archive_job(spark, Topic(path=f"{archive.messages}/*/*"), again, f"{scratch}/ckpt2"))
+    once = messages.dropDuplicates(["topic_partition", "msg_offset"]).toPandas()
+    for kept in (archive, again):
+        assert_same_rows(kept.read(spark).toPandas(), once, "archive")
+
+
+def test_offset_ranges_merge(spark):
+    ranges = [(0, 0, 5, 7), (0, 0, 1, 1), (0, 0, 2, 3), (0, 0, 6, 6), (1, 0, 4, 4), (0, 1, 8, 9)]
+    merged = merged_ranges(spark.createDataFrame(ranges, "topic_partition int, block long, first long, last long"))
+    assert {tuple(r) for r in merged.collect()} == {(0, 0, 1, 3), (0, 0, 5, 7), (1, 0, 4, 4), (0, 1, 8, 9)}
+
+
 def test_session_stream_equals_batch_sessions(spark, data_dir, scratch):
     from fleetpulse.plans.behaviour import driving_sessions
     from fleetpulse.streaming.jobs import sessions_job
