@@ -44,18 +44,49 @@ REASON_NOT_OBJECT = "not_object"
 REASON_MISSING_EVENT_ID = "missing_event_id"
 
 
+# An event time is a whole date-time, with seconds and perhaps a fraction and an offset, or a whole
+# number of seconds. Spark's parser alone would also take a time of today, a year or a region's name.
+TIME_FORMS = (
+    r'"event_time"\s*:\s*("\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?"|-?\d{1,11}\s*[,}])'
+)
+NUMERIC_ID = r'"event_id"\s*:\s*(-?\d[\d.eE+-]*)'
+
+
 def parse_body(value: Column, schema: T.StructType = READING_SCHEMA) -> Column:
     """Struct (body, end) parsed from a binary or text JSON body.
 
     The parser stops at the end of the first value. So the text is parsed as
-    one field of an object with a second field behind it: ``end`` is 1 only if
-    the text is one complete value with nothing after it.
+    one field of an object with a second field behind it: ``end`` is only 1 if
+    nothing breaks off or follows the value; see ``is_complete``.
     """
     whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.IntegerType())])
     text = F.concat(F.lit('{"body":'), value.cast("string"), F.lit(',"end":1}'))
     return F.from_json(text, whole, JSON_READ_OPTIONS)
 
 
+def is_complete(value: Column, end: Column) -> Column:
+    """Whether a body is one complete JSON value, given ``end`` of :func:`parse_body`.
+
+    A text like ``{...},"x":1`` would pass as further fields of the object around it, but not
+    as one element of an array. Only a text with a brace before its end can be one.
+    """
+    text = F.trim(value.cast("string"))
+    flat = text.startswith("{") & (F.locate("}", text) == F.length(text))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce((end == 1) & (flat | single), F.lit(False))
+
+
+def _strict(name: str, text: Column) -> Column:
+    """A parsed field as the message states it: ids as written, and no guessed times."""
+    field = F.col("body")[name]
+    if name == "event_time":
+        return F.when(text.rlike(TIME_FORMS), field)
+    if name == "event_id":
+        written = F.regexp_extract(text, NUMERIC_ID, 1)  # the parser would write 12.50 as 12.5
+        return F.when(field.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$") & (written != ""), written).otherwise(field)
+    return field
+
+
 def decode_messages(
     messages: DataFrame,
     schema: T.StructType = READING_SCHEMA,
@@ -68,9 +99,10 @@ def decode_messages(
     (the struct is built by a single ``from_json`` and then flattened).
     """
     keep = [c for c in keep if c in messages.columns]
-    parsed = messages.select(F.inline(F.array(parse_body(F.col(value_col), schema))), *keep)
-    complete = F.col("end") == 1
-    fields = [F.when(complete, F.col("body")[name]).alias(name) for name in schema.names]
+    value = F.col(value_col)
+    parsed = messages.select(F.inline(F.array(parse_body(value, schema))), value.cast("string").alias("text"), *keep)
+    parsed = parsed.withColumn("complete", is_complete(F.col("text"), F.col("end")))
+    fields = [F.when(F.col("complete"), _strict(name, F.col("text"))).alias(name) for name in schema.names]
     return parsed.select(*fields, *keep)
 
 
@@ -98,7 +130,7 @@ def rejection_reason(value: Column, parsed: Column) -> Column:
     text, truncated JSON, two objects, arrays, scalars, empty text) and
     'missing_event_id' for an object without a non-null ``event_id``.
     """
-    complete = F.coalesce(parsed["end"] == 1, F.lit(False))
+    complete = is_complete(value, parsed["end"])
     no_object = ~complete | F.json_object_keys(value.cast("string")).isNull()
     return (
         F.when(value.isNull(), F.lit(REASON_NULL_VALUE))

@@ -38,6 +38,8 @@ def one(spark, body):
 def test_empty_id_and_numeric_id_are_kept(spark):
     assert one(spark, '{"event_id":""}').event_id == ""
     assert one(spark, '{"event_id":5,"x":1}').event_id == "5"
+    assert one(spark, '{"x":{"y":1}, "event_id": 12.50}').event_id == "12.50"
+    assert one(spark, '{"event_id":"12.5"}').event_id == "12.5"
 
 
 @pytest.mark.parametrize("speed", ['"fast"', '"60"', "60.5", "3000000000", "null"])
@@ -55,6 +57,13 @@ def test_negative_speed_is_kept(spark):
     [
         ('"bad"', None),
         ('""', None),
+        ('"10:15:30"', None),
+        ('"2026"', None),
+        ('"2026-03-02"', None),
+        ('"2026-03-02T10:15:30 Europe/Berlin"', None),
+        ('"1704067200"', None),
+        ("7760000000000", None),
+        ("1704067200.5", None),
         ('"2026-02-30T25:61:00+00:00"', None),
         ('"2024-01-01T02:00:00+02:00"', dt.datetime(2024, 1, 1)),
         ("1704067200", dt.datetime(2024, 1, 1)),
@@ -89,7 +98,15 @@ def test_rejected_and_accepted_split_the_input(spark):
 
 
 @pytest.mark.parametrize(
-    "body", ['{"event_id":"a"} x', '{"event_id":"a"}{"event_id":"b"}', "{'event_id':'a'}", '{"event_id":"a"']
+    "body",
+    [
+        '{"event_id":"a"},"x":1',
+        '{"event_id":"a"},"end":1} trailing',
+        '5,"body":{"event_id":"z"}',
+        '{"event_id":"a"},{"event_id":"b"}',
+        '{"event_id":"a"} x','{"event_id":"a"}{"event_id":"b"}', "{'event_id':'a'}",
+        '{"event_id":"a"',
+    ],
 )
 def test_only_one_complete_object_is_a_message(spark, body):
     df = messages(spark, [body])
