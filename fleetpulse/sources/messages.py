@@ -46,9 +46,9 @@ REASON_MISSING_EVENT_ID = "missing_event_id"
 
 # An event time is a whole date-time, with seconds and perhaps a fraction and an offset, or a whole
 # number of seconds. Spark's parser alone would also take a time of today, a year or a region's name.
-TIME_FORMS = (
-    r'"event_time"\s*:\s*("\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?"|-?\d{1,11}\s*[,}])'
-)
+WHOLE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?$"
+OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)$"
+SECONDS = r'"event_time"\s*:\s*-?\d{1,11}\s*[,}]'
 NUMERIC_ID = r'"event_id"\s*:\s*(-?\d[\d.eE+-]*)'
 
 
@@ -68,23 +68,33 @@ def is_complete(value: Column, end: Column) -> Column:
     """Whether a body is one complete JSON value, given ``end`` of :func:`parse_body`.
 
     A text like ``{...},"x":1`` would pass as further fields of the object around it, but not
-    as one element of an array. Only a text with a brace before its end can be one.
+    as one element of an array. Only a text with a closing brace before its end can be one.
     """
-    text = F.trim(value.cast("string"))
-    flat = text.startswith("{") & (F.locate("}", text) == F.length(text))
+    text = value.cast("string")
+    flat = text.startswith("{") & (F.locate("}", text) == F.octet_length(text))
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce((end == 1) & (flat | single), F.lit(False))
 
 
-def _strict(name: str, text: Column) -> Column:
-    """A parsed field as the message states it: ids as written, and no guessed times."""
-    field = F.col("body")[name]
-    if name == "event_time":
-        return F.when(text.rlike(TIME_FORMS), field)
-    if name == "event_id":
-        written = F.regexp_extract(text, NUMERIC_ID, 1)  # the parser would write 12.50 as 12.5
-        return F.when(field.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$") & (written != ""), written).otherwise(field)
-    return field
+def _event_time(stated: Column, text: Column) -> Column:
+    """The time that the field ``stated`` of the body ``text`` names; null if it is none.
+
+    The producer's own form needs no pattern; other forms are rare.
+    """
+    usual = (F.substring(stated, 11, 1) == "T") & (F.octet_length(stated) >= 20)
+    usual &= stated.endswith("+00:00") & (F.octet_length(stated) >= 25) | stated.endswith("Z")
+    with_offset = F.when(stated.rlike(OFFSET), stated).otherwise(F.concat(stated, F.lit("Z")))
+    return (
+        F.when(usual, stated.try_cast("timestamp"))
+        .when(stated.rlike(WHOLE_TIME), with_offset.try_cast("timestamp"))
+        .when(text.rlike(SECONDS), F.timestamp_seconds(stated.try_cast("long")))
+    )
+
+
+def _event_id(stated: Column, text: Column) -> Column:
+    """An id as the body ``text`` has it: the parser turns the number 12.50 into 12.5."""
+    written = F.regexp_extract(text, NUMERIC_ID, 1)
+    return F.when(stated.rlike(r"^-?\d+[.eE]") & (written != ""), written).otherwise(stated)
 
 
 def decode_messages(
@@ -100,9 +110,18 @@ def decode_messages(
     """
     keep = [c for c in keep if c in messages.columns]
     value = F.col(value_col)
-    parsed = messages.select(F.inline(F.array(parse_body(value, schema))), value.cast("string").alias("text"), *keep)
-    parsed = parsed.withColumn("complete", is_complete(F.col("text"), F.col("end")))
-    fields = [F.when(F.col("complete"), _strict(name, F.col("text"))).alias(name) for name in schema.names]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "event_time" else f.dataType) for f in schema])
+    parsed = messages.select(F.inline(F.array(parse_body(value, as_text))), value.cast("string").alias("text"), *keep)
+    # A generator's result is computed once, however many later filters and columns use it.
+    body, text = F.col("body"), F.col("text")
+    stated = {
+        "complete": is_complete(text, F.col("end")),
+        "event_time": _event_time(body["event_time"], text),
+        "event_id": _event_id(body["event_id"], text),
+    }
+    parsed = parsed.select("body", F.inline(F.array(F.struct(*[x.alias(f"_{name}") for name, x in stated.items()]))), *keep)
+    fields = {name: F.col(f"_{name}") if name in stated else body[name] for name in schema.names}
+    fields = [F.when(F.col("_complete"), field).alias(name) for name, field in fields.items()]
     return parsed.select(*fields, *keep)
 
 
