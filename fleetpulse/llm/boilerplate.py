@@ -70,7 +70,7 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, long_chars: int = 24) ->
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10, long_chars: int = 24) -> DataFrame:
     """``docs`` with each shared line left in one document only, the first by doc_id.
 
-    Adds ``_lines``: (total, removed). All other columns and rows stay as they
+    Adds ``_lines``: (total, removed), a name that ``docs`` must not have. All other columns and rows stay as they
     are, and so does the text of a document without such lines. A text that
     is removed whole becomes empty; a null text stays null. A line shorter
     than ``long_chars`` must be on more sites, as it may well be part of any text.
@@ -80,21 +80,22 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, long_chars: int =
     keys = _keys(F.col("text"), long_chars)
     found = docs.select("doc_id", F.explode(keys).alias("line")).join(boilerplate, "line")
     found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_shared"))
-    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    found = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("shared"))
+    found = found.select(F.struct("id", "shared").alias("_lines"))
+    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_lines.id")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(
         lines,
-        lambda line: ~F.array_contains("_shared", _key(F.trim(_spaced(line)), long_chars)),
+        lambda line: ~F.array_contains("_lines.shared", _key(F.trim(_spaced(line)), long_chars)),
     )
-    changed = F.col("_shared").isNotNull()
-    marked = marked.withColumn("_kept", F.when(changed, kept))
-    removed = F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0)
+    changed = F.col("_lines").isNotNull()
+    total = F.coalesce(F.size(lines), F.lit(0))
+    marked = marked.withColumn("_lines", F.struct(total.alias("total"), F.when(changed, kept).alias("kept")))
+    changed, kept = F.col("_lines.kept").isNotNull(), F.col("_lines.kept")
+    removed = F.when(changed, F.col("_lines.total") - F.size(kept)).otherwise(0)
     return marked.withColumns(
         {
-            "_lines": F.struct(
-                F.coalesce(F.size(lines), F.lit(0)).alias("total"), removed.alias("removed")
-            ),
-            "text": F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col("text")),
+            "text": F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")),
+            "_lines": F.struct("_lines.total", removed.alias("removed")),
         }
-    ).drop("_id", "_shared", "_kept")
+    )

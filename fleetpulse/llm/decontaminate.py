@@ -24,9 +24,8 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 NEAR = RADIUS // len(BLOCKS)
 #: Items in one index, on average; it is sent to every task (about 8 kB an item).
 INDEXED = 5000
-#: Weights of at most so many shingles go with each index (64 MB).
-COMMON = 1 << 22
 _BITS = np.arange(64, dtype=np.uint64)
+MATCHED = ("item_id", "start_word", "n_words", "similarity")
 MATCH = "array<struct<item_id: long, start_word: int, n_words: int, similarity: double>>"
 
 
@@ -37,7 +36,7 @@ class ShingleWeights:
     So a phrase that many items open with does not make a match.
     """
 
-    common: np.ndarray  # shingles that weigh less than the rarest, ascending
+    common: np.ndarray  # shingles of several items, ascending
     weights: np.ndarray
     rarest: float
 
@@ -147,8 +146,10 @@ def find_items(index: BenchmarkIndex, shingles: np.ndarray, threshold: float) ->
         close = np.bitwise_count(prints[window] ^ index.prints[item]) <= RADIUS
         for start, number in zip(starts[window[close]], item[close], strict=True):
             own = np.unique(shingles[start : start + size])
-            common = index.weight(np.intersect1d(own, index.sets[number], assume_unique=True)).sum()
-            both = index.weight(own).sum() + index.weight(index.sets[number]).sum() - common
+            shared = np.intersect1d(own, index.sets[number], assume_unique=True)
+            common = index.weight(shared).sum()
+            # What the item lacks weighs most, whichever other items have it.
+            both = index.weight(index.sets[number]).sum() + (len(own) - len(shared)) * index.weight.rarest
             if common >= threshold * both and common / both > best.get(number, (0,) * 4)[3]:
                 best[number] = (index.items[number], int(start), int(min(words, whole)), float(common / both))
     return sorted(best.values())
@@ -164,9 +165,8 @@ _shingles.__annotations__ = {"texts": pd.Series, "return": pd.Series}
 def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """One index after another, each of the items whose hash falls into its part.
 
-    Shingles are counted over the whole benchmark, and those of several items go
-    with each index. If they are more than ``COMMON``, the rarest of them weigh
-    the same as those of a single item, in every part.
+    In how many items a shingle occurs is counted over the whole benchmark. An index
+    holds the weights of its own items' shingles.
     """
     whole = benchmark.where("item_id is not null and text is not null")
     texts = whole.select("item_id", F.col("text").cast("binary").alias("text")).distinct()
@@ -177,16 +177,9 @@ def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     parts = -(-n // INDEXED)
     if not n:
         return
-    held = items.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle")
-    held = stored(held.agg(F.count("*").alias("held")).where("held > 1"), "benchmark-shingles")
-    sizes = sorted(held.groupBy("held").count().collect(), reverse=True)
-    over = np.cumsum([row["count"] for row in sizes]) > COMMON
-    single = sizes[int(np.argmax(over))]["held"] if over.any() else 1
-    held = held.where(F.col("held") > single).toArrow().to_pandas()
-    common = held["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(common)
-    weights = np.log2(1 + n / held["held"].to_numpy()[order])
-    weight = ShingleWeights(common[order], weights, float(np.log2(1 + n / single)))
+    each = items.select(F.pmod("key", F.lit(parts)).alias("part"), F.explode(F.array_distinct("shingles")).alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    held = stored(each.distinct().join(held, "shingle"), "benchmark-shingles")
     for part in range(parts):
         rows = items.where(F.pmod("key", F.lit(parts)) == part).toArrow().to_pandas()
         rows = rows.sort_values(["item_id", "key"])
@@ -195,17 +188,20 @@ def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
             for item, shingles in zip(rows["item_id"], rows["shingles"], strict=True)
         ]
         if found:
-            yield index_benchmark(found, weight)
+            own = held.where(F.col("part") == part).toArrow().to_pandas()
+            common = own["shingle"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(common)
+            weights = np.log2(1 + n / own["held"].to_numpy()[order])
+            yield index_benchmark(found, ShingleWeights(common[order], weights, float(np.log2(1 + n))))
 
 
 def _matches(index: Broadcast, threshold: float) -> Column:
     """A column with the items of an index that ``text`` repeats."""
 
     def match(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = ("item_id", "start_word", "n_words", "similarity")
         for part in texts:
             hits = [find_items(index.value, _text_shingles(text), threshold) for text in part]
-            yield pd.Series([[dict(zip(names, hit, strict=True)) for hit in own] for own in hits], dtype=object)
+            yield pd.Series([[dict(zip(MATCHED, hit, strict=True)) for hit in own] for own in hits], dtype=object)
 
     match.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(match, MATCH)(F.col("text").cast("binary"))
@@ -214,8 +210,8 @@ def _matches(index: Broadcast, threshold: float) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """A row for each item of ``benchmark`` (item_id, text) that a text of ``docs`` repeats.
 
-    It has the columns of ``docs`` except text, and item_id, start_word, n_words
-    and similarity of the first of the most alike windows of the item's own
+    It has the columns of ``docs`` except text and those called as ``MATCHED``: item_id, start_word,
+    n_words and similarity of the first of the most alike windows of the item's own
     number of words, or of the whole text if it is shorter. Shingles are of five
     words, A-Z read as a-z. Windows are fingerprinted, an index finds every item
     within ``RADIUS`` bits, and the weighted similarity of the full shingle sets
@@ -224,7 +220,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     read once for each ``INDEXED`` items, so that driver and tasks hold one index
     at a time.
     """
-    others = [column for column in docs.columns if column != "text"]
+    others = [column for column in docs.columns if column not in ("text", *MATCHED)]
     found = []
     for index in _indexes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)

@@ -60,6 +60,8 @@ def assign_copies(
 ) -> DataFrame:
     """``docs`` with ``_mix``: size, source_size, target and copies of each document.
 
+    ``docs`` has doc_id, text and source, and no ``_mix``; its other columns stay.
+
     A source's repetition rate is its target over its words. Each document is
     taken floor(rate) times, and once more if a number drawn from a hash of
     its id and text is below the fraction, so a rerun or a repeated task
@@ -67,27 +69,26 @@ def assign_copies(
     null or empty text has size 0. The table of sources is stored first, so
     that the planner knows its size when it chooses the join.
     """
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    sizes = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
+    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
     targets = stored(source_targets(sizes, weights, growth, max_rate), "source-targets").select(
-        F.struct("source_size", "target").alias("_mix_target"), F.col("source").alias("_mix_source")
+        F.struct("source", "source_size", "target").alias("_mix")
     )
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_mix_source")), "left")
-    size, target = F.col("_mix_target.source_size"), F.col("_mix_target.target")
+    joined = docs.join(targets, F.col("source").eqNullSafe(F.col("_mix.source")), "left")
+    size, target = F.col("_mix.source_size"), F.col("_mix.target")
     rate = F.when(size > 0, target / size).otherwise(F.lit(0.0))
     extra = uniform(seed, F.col("doc_id"), F.col("text")) < rate - F.floor(rate)
     copies = (F.floor(rate) + extra.cast("int")).cast("int")
     mix = F.struct(
-        F.col("_size").alias("size"),
+        word_count(F.col("text")).alias("size"),
         size.alias("source_size"),
         target.alias("target"),
         copies.alias("copies"),
     )
-    return joined.withColumn("_mix", mix).drop("_size", "_mix_target", "_mix_source")
+    return joined.withColumn("_mix", mix)
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as :func:`assign_copies` says."""
     taken = assign_copies(docs, **options).where("_mix.copies > 0")
     repeats = F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))
-    return taken.withColumn("_copy", repeats).drop("_mix", "_copy")
+    return taken.withColumn("_mix", repeats).drop("_mix")

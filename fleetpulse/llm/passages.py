@@ -151,6 +151,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, first: int = 10) -
     text has no words. Rows with the same doc_id, and those with none, which
     come after all others, do not take passages from one another.
     """
+    if first < 1 or size % first or (size // first).bit_count() != 1:
+        raise ValueError("size must be first, or twice that, or four times, and so on")
     table = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     length, level = first, 0
     while length < size:

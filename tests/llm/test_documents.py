@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import boilerplate, decontaminate, hmm, language, mixing, near_duplicates, passages
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, target string, id long"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, target string, id long, _id long, _size long, item_id long"
 
 
 def words(seed, n, letters="abcdefgh"):
@@ -22,7 +22,7 @@ def words(seed, n, letters="abcdefgh"):
 def table(spark, texts, sources=None):
     """Rows (doc_id from 0) with columns whose names an operator might use itself."""
     rows = [
-        (i, text, None, sources[i] if sources else f"s{i % 3}", len(text or ""), "mine", 7)
+        (i, text, None, sources[i] if sources else f"s{i % 3}", len(text or ""), "mine", 7, 8, 9, 10)
         for i, text in enumerate(texts)
     ]
     return spark.createDataFrame(rows, SCHEMA)
@@ -116,6 +116,11 @@ def test_repeated_passages_match_a_scan_in_order(spark, corpus):
     assert removed > 150
 
 
+def test_passage_lengths_that_doubling_misses_are_refused(spark, corpus):
+    with pytest.raises(ValueError):
+        passages.remove_repeated_passages(table(spark, corpus), 50)
+
+
 def test_lines_of_many_sites_stay_in_one_document(spark):
     notice = "This notice stands on every page of the web."
     texts = [f"{notice}\nown line number {i} of this page\n{notice} " for i in range(12)]
@@ -127,6 +132,7 @@ def test_lines_of_many_sites_stay_in_one_document(spark):
     assert [rows[i].text for i in (12, 13, 14, 15)] == ["short\n" * 3, None, "", ""]
     assert rows[3].target == "mine" and rows[3].id == 7 and rows[3]._lines.removed == 2
     # Thirteen sites have the line; with fourteen asked for, nothing changes.
+    assert (rows[3]._id, rows[3]._size, rows[3].item_id) == (8, 9, 10)
     same = boilerplate.remove_shared_lines(docs, min_sites=14).collect()
     assert {r.doc_id: r.text for r in same} == dict(enumerate(texts))
 
