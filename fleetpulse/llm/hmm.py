@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from fleetpulse.session import stored
 from fleetpulse.llm.text import signed, word_bounds, word_hashes
 
-OWN_SYMBOLS = 2048
+#: For rarer words than these, a class tells the states more than the few places of the word itself.
+OWN_SYMBOLS = 1 << 14
 CLASSES = 256
 SYMBOLS = OWN_SYMBOLS + CLASSES + 1
 END = SYMBOLS - 1

@@ -252,6 +252,29 @@ def test_mixed_documents_are_repeated_by_rate(spark):
     assert Counter(r.doc_id for r in out.collect()) == {r.doc_id: r._mix.copies for r in rows if r._mix.copies}
 
 
+def test_a_training_step_sums_over_all_state_paths():
+    """Expected counts of a first segment and a later, shorter one."""
+    random = hmm.np.random.default_rng(2)
+    model = hmm.HiddenMarkovModel.from_counts(*(random.random(s) for s in ((3,), (3,), (3, 3), (hmm.SYMBOLS, 3))))
+    segments, first = hmm.np.array([[5, 9, 5, 7], [9, hmm.END, -1, -1]]), hmm.np.array([True, False])
+    expected = [hmm.np.zeros(x.shape) for x in (model.start, model.inner, model.moves, model.emits)]
+    for row, begin, entry in zip(segments, (model.start, model.inner), (0, 1), strict=True):
+        own = [symbol for symbol in row if symbol >= 0]
+        paths = {}
+        for path in itertools.product(range(3), repeat=len(own)):
+            p = begin[path[0]] * math.prod(model.emits[symbol, state] for symbol, state in zip(own, path, strict=True))
+            paths[path] = p * math.prod(model.moves[a, b] for a, b in itertools.pairwise(path))
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            expected[entry][path[0]] += p
+            for a, b in itertools.pairwise(path):
+                expected[2][a, b] += p
+            for symbol, state in zip(own, path, strict=True):
+                expected[3][symbol, state] += p
+    for found, own in zip(hmm._expected(model, segments, first), expected, strict=True):
+        assert hmm.np.allclose(found, own)
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     model = hmm.HiddenMarkovModel.from_counts(
         *(hmm.np.random.default_rng(1).random(shape) for shape in ((3,), (3,), (3, 3), (hmm.SYMBOLS, 3)))
