@@ -21,7 +21,7 @@ from fleetpulse.session import stored
 from fleetpulse.llm.text import signed, word_bounds, word_hashes
 
 #: For rarer words than these, a class tells the states more than the few places of the word itself.
-OWN_SYMBOLS = 1 << 14
+OWN_SYMBOLS = 1 << 13
 CLASSES = 256
 SYMBOLS = OWN_SYMBOLS + CLASSES + 1
 END = SYMBOLS - 1
@@ -203,25 +203,24 @@ def _segments(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndar
 def _reestimated(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     """One Baum-Welch step: each task sums its expected counts, Spark adds them up."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    shapes = [x.shape for x in (model.start, model.inner, model.moves, model.emits)]
-    sizes = [int(np.prod(shape)) for shape in shapes]
+    states = len(model.start)
+    names = [f"state_{i}" for i in range(states)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(sum(sizes))
+        total = np.zeros((2 + states + SYMBOLS, states))
         texts = (np.frombuffer(x.as_py(), np.uint16).astype(np.int64) for b in batches for x in b["symbols"])
         for symbols, first in _segments(texts):
-            total += np.concatenate([x.ravel() for x in _expected(shared.value, symbols, first)])
-        at = np.flatnonzero(total)
-        yield pa.record_batch({"at": at, "n": total[at]})
+            total += np.vstack(_expected(shared.value, symbols, first))
+        at = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"at": at, **{name: total[at, i] for i, name in enumerate(names)}})
 
-    sums = encoded.select("symbols").mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n").alias("n"))
-    found = sums.toArrow().to_pandas()
+    counts = encoded.select("symbols").mapInArrow(run, ", ".join(["at long", *[f"{name} double" for name in names]]))
+    found = counts.groupBy("at").agg(*[F.sum(name).alias(name) for name in names]).toArrow().to_pandas()
     if found.empty:
         return model
-    total = np.zeros(sum(sizes))
-    total[found["at"]] = found["n"]
-    parts = np.split(total, np.cumsum(sizes)[:-1])
-    return HiddenMarkovModel.from_counts(*[x.reshape(shape) for x, shape in zip(parts, shapes, strict=True)])
+    total = np.zeros((2 + states + SYMBOLS, states))
+    total[found["at"]] = found[names]
+    return HiddenMarkovModel.from_counts(total[0], total[1], total[2 : 2 + states], total[2 + states :])
 
 
 def train_hmm(encoded: DataFrame, states: int = 8, parts: int = 16, rounds: int = 2) -> HiddenMarkovModel:
