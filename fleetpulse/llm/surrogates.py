texts_with_surrogates: shuffle only texts that hold personal data

Symptom: Replacing personal data in 0.51 GB of documents shuffled 572 MB, more than the documents themselves, though most texts stay as they are.
Evidence: The join of texts to their surrogates moved every text: one exchange wrote 563 of the 572 MB. The search for entities took 232 s of task time, as each place in a text was tried with six patterns.
Fix: Texts without entities go straight from the input to the result; only the others are stored and joined. The common pattern first looks at one character, which makes the second look at each text affordable.
Effect: at 0.6 GB of input CPU 556 -> 422 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.25 GB, longest task 106 -> 101 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5509 -> 3758 s, shuffle 6.95 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.58 GB, longest task 154 -> 188 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 274 -> 251 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 49 -> 58 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -37,7 +37,13 @@ PATTERNS = {
     r"(?![\p{L}\p{N}])",
     "name": rf"(?<!\p{{L}})(?:{_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
 }
-ENTITY = "|".join(PATTERNS.values())
+_NUMBERS = "|".join(PATTERNS[kind] for kind in ("ip", "card", "phone"))
+#: Any of them, in that order. Each test of a place's next character spares the patterns that cannot begin there;
+#: none begins within a word or with a space.
+ENTITY = (
+    rf"(?<!\p{{L}})(?=\S)(?:{PATTERNS['email']}|{PATTERNS['secret']}"
+    rf"|(?=[0-9+(])(?:{_NUMBERS})|(?=\p{{Lu}}){PATTERNS['name']})"
+)
 
 
 def _kind(entity: Column) -> Column:
@@ -194,9 +200,14 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     address its top-level domain; a name its script and gender, and one family
     name stays one. A text without entities, null or empty is left as it is.
     Keep ``secret`` secret: who has it can test a guess.
+
+    Only texts with entities are stored and joined to their surrogates; all
+    others are passed on from ``docs``, which is read twice.
     """
+    clean = F.coalesce(~F.col("text").rlike(ENTITY), F.lit(False))
     entities = F.regexp_extract_all("text", F.lit(f"({ENTITY})"), 1)
-    found = docs.select("doc_id", F.explode(F.array_distinct(entities)).alias("entity"))
+    private = stored(docs.where(~clean).select("doc_id", "text", entities.alias("entities")), "private-texts")
+    found = private.select("doc_id", F.explode(F.array_distinct("entities")).alias("entity"))
     kind = _kind(F.col("entity"))
     found = stored(
         found.distinct().withColumn("kind", kind).withColumn("plain", _plain(F.col("entity"), F.col("kind"))),
@@ -204,20 +215,21 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     )
     table = surrogate_table(found.select("kind", "plain"), secret)
     written = _written(secret, F.col("entity"), F.col("kind"), F.col("alias"))
-    replaced = found.join(table, ["kind", "plain"]).select("doc_id", "entity", written.alias("written"))
-    by_document = replaced.groupBy(F.col("doc_id").alias("_id")).agg(
+    pairs = found.join(table, ["kind", "plain"]).select("doc_id", "entity", written.alias("written"))
+    by_document = pairs.groupBy(F.col("doc_id").alias("_id")).agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "written"))).alias("_written")
     )
-    marked = docs.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    marked = private.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     between = F.split("text", ENTITY, -1)
     pieces = F.zip_with(
         between,
-        F.transform(entities, lambda entity: F.element_at("_written", entity)),
+        F.transform("entities", lambda entity: F.element_at("_written", entity)),
         lambda text, written: F.concat(text, F.coalesce(written, F.lit(""))),
     )
     any_ = F.col("_written").isNotNull()
-    return marked.select(
+    replaced = marked.select(
         "doc_id",
-        F.when(any_, F.size(entities)).otherwise(0).alias("n_replaced"),
+        F.when(any_, F.size("entities")).otherwise(0).alias("n_replaced"),
         F.when(any_, F.array_join(pieces, "")).otherwise(F.col("text")).alias("text"),
     )
+    return replaced.union(docs.where(clean).select("doc_id", F.lit(0).alias("n_replaced"), "text"))
